@@ -212,3 +212,99 @@ def stamp_run_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_interval_row_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_interval_row_counts(_runs(spark, data_dir), read_table(spark, data_dir, "student_habits"))
+
+
+# ------------------------------------------- check SQL (DuckDB dialect)
+# UTC wall time of an instant: make_timestamp(epoch_us(ts)); local time in
+# India Standard Time adds 330 minutes (the zone has no daylight saving).
+
+TASK_RUN_DURATIONS_CHECK_SQL = """
+SELECT dag_id, task_id, count(*) AS tries, avg(d) AS avg_seconds, max(d) AS max_seconds, sum(d) AS total_seconds
+FROM (SELECT dag_id, task_id, (epoch_us(end_date) - epoch_us(start_date)) / 1000000.0 AS d
+      FROM task_runs WHERE start_date IS NOT NULL AND end_date IS NOT NULL)
+GROUP BY dag_id, task_id
+"""
+
+TASK_FAILURE_RATE_DAILY_CHECK_SQL = """
+SELECT dag_id, CAST(make_timestamp(epoch_us(start_date)) AS DATE) AS day, count(*) AS tries,
+       count(*) FILTER (WHERE state = 'failed') AS failed,
+       count(*) FILTER (WHERE state = 'up_for_retry') AS retried,
+       count(*) FILTER (WHERE state = 'failed') / count(*) AS failure_share
+FROM task_runs WHERE start_date IS NOT NULL GROUP BY 1, 2
+"""
+
+LATEST_TASK_INSTANCE_STATE_CHECK_SQL = """
+SELECT dag_id, run_id, task_id, try_number, state, start_date, end_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY dag_id, run_id, task_id ORDER BY try_number DESC, task_run_id DESC) AS rn
+  FROM task_runs) WHERE rn = 1
+"""
+
+RETRIED_TASK_INSTANCES_CHECK_SQL = """
+WITH f AS (SELECT dag_id, run_id, task_id, state AS final_state FROM (
+  SELECT *, row_number() OVER (PARTITION BY dag_id, run_id, task_id ORDER BY try_number DESC, task_run_id DESC) AS rn
+  FROM task_runs) WHERE rn = 1),
+g AS (SELECT dag_id, run_id, task_id, count(*) AS tries, max(try_number) AS final_try,
+             count(DISTINCT try_number) AS nd FROM task_runs GROUP BY 1, 2, 3)
+SELECT g.dag_id, g.run_id, g.task_id, g.tries, g.final_try, f.final_state,
+       coalesce(f.final_state = 'success', false) AS recovered
+FROM g JOIN f USING (dag_id, run_id, task_id) WHERE g.nd >= 2
+"""
+
+MISSING_DAILY_RUNS_CHECK_SQL = """
+WITH s AS (SELECT dag_id, min(CAST(make_timestamp(epoch_us(logical_date)) AS DATE)) AS first_day
+           FROM task_runs WHERE run_type = 'scheduled' GROUP BY dag_id),
+cal AS (SELECT dag_id, CAST(unnest(generate_series(CAST(first_day AS TIMESTAMP), TIMESTAMP '2025-12-31', INTERVAL 1 DAY)) AS DATE) AS missing_day FROM s),
+filled AS (SELECT DISTINCT dag_id, CAST(make_timestamp(epoch_us(logical_date)) AS DATE) AS missing_day
+           FROM task_runs WHERE run_type IN ('scheduled', 'backfill'))
+SELECT dag_id, missing_day FROM cal EXCEPT ALL SELECT dag_id, missing_day FROM filled
+"""
+
+WEEKEND_RUNS_BY_DAG_CHECK_SQL = """
+SELECT dag_id, count(DISTINCT run_id) AS runs,
+       count(DISTINCT CASE WHEN isodow(make_timestamp(epoch_us(logical_date)) + INTERVAL 330 MINUTE) >= 6
+                           THEN run_id END) AS weekend_runs
+FROM task_runs GROUP BY dag_id
+"""
+
+WEEKEND_GATE_AUDIT_CHECK_SQL = """
+WITH r AS (SELECT dag_id, run_id, min(logical_date) AS ld,
+                  bool_or(coalesce(task_id IN ('even_list', 'odd_list') AND state = 'success', false)) AS branch_ran
+           FROM task_runs WHERE dag_id LIKE '%weekend_parity' GROUP BY dag_id, run_id)
+SELECT dag_id, run_id, CAST(isodow(make_timestamp(epoch_us(ld)) + INTERVAL 330 MINUTE) - 1 AS INTEGER) AS local_weekday,
+       isodow(make_timestamp(epoch_us(ld)) + INTERVAL 330 MINUTE) >= 6 AS gate_open, branch_ran,
+       (isodow(make_timestamp(epoch_us(ld)) + INTERVAL 330 MINUTE) >= 6) = branch_ran AS consistent
+FROM r
+"""
+
+TASK_CONTEXT_ROWS_CHECK_SQL = """
+WITH r AS (SELECT dag_id, run_id, min(start_date) AS run_start,
+                  CASE WHEN bool_or(state = 'running') THEN NULL ELSE max(end_date) END AS run_end
+           FROM task_runs WHERE dag_id LIKE '%context_vars' GROUP BY dag_id, run_id)
+SELECT t.task_run_id, CAST(101 AS BIGINT) AS arg_1, CAST(100 AS BIGINT) AS arg_2, 'GCP' AS primary_skill,
+       'Python' AS secondary_skill, t.dag_id, t.task_id, t.run_id, t.run_type, t.state, t.try_number,
+       t.start_date AS task_start, r.run_start, r.run_end, t.logical_date, t.data_interval_start, t.data_interval_end
+FROM task_runs t JOIN r USING (dag_id, run_id)
+WHERE t.task_id = 'print_context' AND t.dag_id LIKE '%context_vars'
+"""
+
+STAMP_RUN_COLUMNS_CHECK_SQL = """
+WITH c AS (SELECT * FROM task_runs WHERE dag_id = 'refresh_reports'
+             AND task_id = 'transform_and_load.student_averages' ORDER BY task_run_id LIMIT 1),
+a AS (SELECT student_id, avg(study_hours_per_day) AS avg_study_hours_per_student,
+             avg(attendance_percentage) AS avg_attendance_per_student, avg(sleep_hours) AS avg_sleep_hours_per_student
+      FROM student_habits GROUP BY student_id)
+SELECT a.*, c.dag_id, c.task_id, c.run_id, c.run_type, c.try_number, c.logical_date, c.data_interval_start,
+       c.data_interval_end, c.start_date AS task_start
+FROM a, c
+"""
+
+RUN_INTERVAL_ROW_COUNTS_CHECK_SQL = """
+WITH r AS (SELECT dag_id, run_id, min(data_interval_start) AS data_interval_start,
+                  max(data_interval_end) AS data_interval_end
+           FROM task_runs WHERE dag_id LIKE '%refresh_reports' AND run_type IN ('scheduled', 'backfill')
+           GROUP BY dag_id, run_id)
+SELECT r.dag_id, r.run_id, r.data_interval_start, r.data_interval_end,
+       (SELECT count(*) FROM student_habits s WHERE s.submitted_at >= r.data_interval_start
+          AND s.submitted_at < r.data_interval_end) AS rows_in_interval
+FROM r
+"""

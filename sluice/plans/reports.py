@@ -227,3 +227,89 @@ def habit_exam_correlations_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def exam_score_by_study_band_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return exam_score_by_study_band(read_table(spark, data_dir, "student_habits"))
+
+
+# ------------------------------------------- check SQL (DuckDB dialect)
+# Independent statements of what each report returns, over views named
+# like the input tables; tests compare the Spark results with them.
+
+STUDENT_AVG_METRICS_CHECK_SQL = """
+SELECT student_id,
+       avg(study_hours_per_day) AS avg_study_hours_per_student,
+       avg(attendance_percentage) AS avg_attendance_per_student,
+       avg(sleep_hours) AS avg_sleep_hours_per_student
+FROM student_habits GROUP BY student_id
+"""
+
+TOP_3_SALARY_CHECK_SQL = """
+SELECT user_id, dept, salary FROM (
+  SELECT user_id, dept, salary,
+         row_number() OVER (PARTITION BY dept ORDER BY salary DESC NULLS LAST, user_id ASC) AS rn
+  FROM employees) WHERE rn <= 3
+"""
+
+SALARY_RANK_CHECK_SQL = """
+SELECT user_id, dept, salary,
+       CAST(row_number() OVER (PARTITION BY dept ORDER BY salary DESC NULLS LAST, user_id ASC) AS INTEGER) AS salary_rank
+FROM employees
+"""
+
+TOP_N_SALARY_WITH_TIES_CHECK_SQL = """
+SELECT user_id, dept, salary, CAST(r AS INTEGER) AS salary_rank FROM (
+  SELECT user_id, dept, salary, dense_rank() OVER (PARTITION BY dept ORDER BY salary DESC NULLS LAST) AS r
+  FROM employees) WHERE r <= 3
+"""
+
+DEPT_SALARY_SUMMARY_CHECK_SQL = """
+SELECT dept, count(*) AS rows_total, count(DISTINCT user_id) AS employees, count(salary) AS salaried,
+       avg(salary) AS avg_salary, min(salary) AS min_salary, max(salary) AS max_salary,
+       CAST(median(salary) AS DOUBLE) AS median_salary
+FROM employees GROUP BY dept
+"""
+
+DUPLICATE_EMPLOYEE_IDS_CHECK_SQL = """
+WITH d AS (SELECT DISTINCT * FROM employees),
+dc AS (SELECT user_id, count(*) AS n_distinct FROM d GROUP BY user_id),
+g AS (SELECT user_id, count(*) AS row_count, count(DISTINCT salary) AS distinct_salaries
+      FROM employees GROUP BY user_id),
+cur AS (SELECT user_id, salary AS current_salary, dept AS current_dept FROM (
+          SELECT *, row_number() OVER (PARTITION BY user_id
+                   ORDER BY updated_at DESC, salary DESC NULLS LAST, dept ASC NULLS FIRST) AS rn
+          FROM employees) WHERE rn = 1)
+SELECT g.user_id, g.row_count, g.distinct_salaries, dc.n_distinct = 1 AS exact_copies,
+       cur.current_salary, cur.current_dept
+FROM g JOIN dc USING (user_id) JOIN cur USING (user_id) WHERE g.row_count >= 2
+"""
+
+CURRENT_EMPLOYEE_ROWS_CHECK_SQL = """
+SELECT user_id, full_name, dept, salary, hired_on, updated_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY updated_at DESC, salary DESC NULLS LAST,
+             dept ASC NULLS FIRST, full_name ASC NULLS FIRST, hired_on DESC NULLS LAST) AS rn
+  FROM employees) WHERE rn = 1
+"""
+
+LATEST_HABIT_PER_STUDENT_CHECK_SQL = """
+SELECT student_id, study_hours_per_day, attendance_percentage, sleep_hours, screen_hours, part_time_job,
+       exercise_days, diet_quality, exam_score, submitted_at, notes FROM (
+  SELECT *, row_number() OVER (PARTITION BY student_id ORDER BY submitted_at DESC NULLS LAST,
+             exam_score DESC NULLS LAST, study_hours_per_day DESC NULLS LAST) AS rn
+  FROM student_habits WHERE student_id IS NOT NULL) WHERE rn = 1
+"""
+
+_CORR_PART = """
+SELECT '{h}' AS habit,
+       count(*) FILTER (WHERE {h} IS NOT NULL AND exam_score IS NOT NULL) AS pairs,
+       CASE WHEN count(*) FILTER (WHERE {h} IS NOT NULL AND exam_score IS NOT NULL) >= 2
+             AND var_pop({h}) FILTER (WHERE exam_score IS NOT NULL) > 0
+             AND var_pop(exam_score) FILTER (WHERE {h} IS NOT NULL) > 0
+            THEN corr(exam_score, {h}) END AS correlation
+FROM student_habits"""
+
+HABIT_EXAM_CORRELATIONS_CHECK_SQL = "\nUNION ALL\n".join(_CORR_PART.format(h=h) for h in HABIT_COLUMNS)
+
+EXAM_SCORE_BY_STUDY_BAND_CHECK_SQL = """
+SELECT CAST(floor(study_hours_per_day) AS BIGINT) AS band, count(*) AS rows, avg(exam_score) AS avg_exam,
+       min(exam_score) AS min_exam, max(exam_score) AS max_exam
+FROM student_habits WHERE study_hours_per_day IS NOT NULL AND exam_score IS NOT NULL
+GROUP BY 1
+"""

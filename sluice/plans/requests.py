@@ -149,3 +149,59 @@ def route_and_merge_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_step_with_args(spark: SparkSession, data_dir: str) -> DataFrame:
     """The example step applied with two positional and two keyword arguments."""
     return apply_user_step(_req(spark, data_dir), scaled_max_step, 3, 1, label="scaled", min_len=2)
+
+
+# ------------------------------------------- check SQL (DuckDB dialect)
+# drawn: the first 8 hex digits of md5('0:' || request_id) as an integer,
+# modulo the number of possible values.
+
+_DRAW_20 = "CAST(('0x' || substr(md5('0:' || CAST(request_id AS VARCHAR)), 1, 8)) AS BIGINT) % 21"
+_DRAW_10 = "CAST(('0x' || substr(md5('0:' || CAST(request_id AS VARCHAR)), 1, 8)) AS BIGINT) % 11"
+_LOCAL = "make_timestamp(epoch_us(requested_at)) + INTERVAL 330 MINUTE"
+
+MAX_NUMBER_CHECK_SQL = "SELECT request_id, list_max(numbers) AS max_value FROM number_requests"
+
+OVERALL_MAX_NUMBER_CHECK_SQL = "SELECT max(list_max(numbers)) AS max_value FROM number_requests"
+
+PARITY_FILTER_NUMBERS_CHECK_SQL = """
+SELECT request_id, CAST(position AS INTEGER) AS position, value FROM (
+  SELECT request_id, generate_subscripts(numbers, 1) AS position, unnest(numbers) AS value FROM number_requests)
+WHERE value IS NOT NULL AND ((value % 2) + 2) % 2 = 0
+"""
+
+DRAW_INT_PER_REQUEST_CHECK_SQL = f"SELECT request_id, {_DRAW_20} AS drawn FROM number_requests"
+
+DRAW_PARITY_DISTRIBUTION_CHECK_SQL = f"""
+SELECT drawn, count(*) AS requests, count(*) / (SELECT count(*) FROM number_requests) AS share
+FROM (SELECT {_DRAW_20} AS drawn FROM number_requests) GROUP BY drawn
+"""
+
+WEEKEND_PARITY_LISTS_CHECK_SQL = f"""
+SELECT request_id, requested_at, CAST(isodow({_LOCAL}) - 1 AS INTEGER) AS local_weekday, drawn,
+       CASE WHEN drawn % 2 = 0 THEN 'even' ELSE 'odd' END AS branch,
+       list_filter(range(0, drawn), lambda x: x % 2 = drawn % 2) AS parity_list
+FROM (SELECT *, {_DRAW_20} AS drawn FROM number_requests)
+WHERE isodow({_LOCAL}) >= 6
+"""
+
+EVEN_ODD_LISTS_CHECK_SQL = f"""
+SELECT request_id, drawn, CASE WHEN drawn % 2 = 0 THEN 'even' ELSE 'odd' END AS branch,
+       CASE WHEN drawn % 2 = 0 THEN [0, 2, 4, 6, 8]::BIGINT[] ELSE [1, 3, 5, 7, 9]::BIGINT[] END AS parity_list
+FROM (SELECT request_id, {_DRAW_10} AS drawn FROM number_requests)
+"""
+
+ROUTE_AND_MERGE_REQUESTS_CHECK_SQL = f"""
+SELECT request_id, branch, drawn,
+       CASE WHEN branch = 'empty' THEN []::BIGINT[]
+            ELSE list_filter(range(0, drawn), lambda x: x % 2 = drawn % 2) END AS parity_list
+FROM (SELECT request_id, drawn,
+             CASE WHEN numbers IS NULL OR len(list_filter(numbers, lambda x: x IS NOT NULL)) = 0 THEN 'empty'
+                  WHEN drawn % 2 = 0 THEN 'even' ELSE 'odd' END AS branch
+      FROM (SELECT *, {_DRAW_20} AS drawn FROM number_requests))
+"""
+
+USER_STEP_WITH_ARGS_CHECK_SQL = """
+SELECT request_id, list_max(numbers) AS max_value, list_max(numbers) * 3 + 1 AS scaled_max,
+       CASE WHEN coalesce(len(numbers), 0) < 2 THEN 'short' ELSE 'scaled' END AS label
+FROM number_requests
+"""

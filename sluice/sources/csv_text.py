@@ -139,16 +139,17 @@ def value_ok(v, dtype: str) -> Column:
 def object_lines(lines: DataFrame, objects: DataFrame | None = None) -> DataFrame:
     """Cleaned, non-empty lines; restricted to ``objects`` (by object_id).
 
-    Returns ``object_id, line_no, text``.
+    Returns ``object_id, line_no, line`` (as stored) and ``text`` (cleaned).
     """
-    df = lines.select("object_id", "line_no", clean_text("line").alias("text")).where(F.col("text") != "")
+    df = lines.select("object_id", "line_no", "line", clean_text("line").alias("text")).where(F.col("text") != "")
     if objects is not None:
         ids = objects.select("object_id").distinct()
         df = join_small(df, ids, "object_id", "left_semi")
     return df
 
 
-def headers_and_rows(lines: DataFrame, objects: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def headers_and_rows(lines: DataFrame, objects: DataFrame | None = None,
+                     keep_line: bool = False) -> tuple[DataFrame, DataFrame]:
     """Split cleaned lines into one header per object and the data rows.
 
     ``headers``: ``object_id, header_line_no, header_text, header`` (raw
@@ -163,7 +164,7 @@ def headers_and_rows(lines: DataFrame, objects: DataFrame | None = None) -> tupl
                .agg(F.min_by("text", "line_no").alias("header_text"), F.min("line_no").alias("header_line_no"))
                .withColumn("header", split_fields("header_text"))
                .withColumn("names", header_names("header")))
-    joined = join_small(cleaned, headers.select("object_id", "header_line_no", "header", "names"), "object_id", "inner")
+    joined = join_small(cleaned.drop("line") if not keep_line else cleaned, headers.select("object_id", "header_line_no", "header", "names"), "object_id", "inner")
     rows = (joined.where(F.col("line_no") > F.col("header_line_no"))
             .withColumn("fields", split_fields("text"))
             .withColumn("n_fields", F.size("fields"))
