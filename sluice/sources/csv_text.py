@@ -25,9 +25,11 @@ from ..operators.joins import join_small
 
 # One CSV field: a fully quoted field followed by a comma or the end, or
 # any run of non-comma text. The look-behind anchors each field at the
-# start of the line or right after a comma.
-FIELD_PATTERN = r'(?:^|(?<=,))("(?:[^"]|"")*"(?=,|$)|[^,]*)'
-QUOTED_PATTERN = r'^"(?:[^"]|"")*"$'
+# start of the line or right after a comma. Possessive quantifiers keep
+# the matcher iterative over runs of text, so a quoted field of any
+# length cannot exhaust the stack.
+FIELD_PATTERN = r'(?:^|(?<=,))("(?:[^"]++|"")*+"(?=,|$)|[^,]*)'
+QUOTED_PATTERN = r'^"(?:[^"]++|"")*+"$'
 
 INT_PATTERN = r"^-?[0-9]+$"
 DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
@@ -174,7 +176,7 @@ def headers_and_rows(lines: DataFrame, objects: DataFrame | None = None,
 
 def positional_values(columns=STUDENT_COLUMNS, fields: str = "fields") -> list[Column]:
     """Typed columns taken from ``fields`` by position."""
-    return [parse_value(F.element_at(F.col(fields), i + 1), t).alias(n) for i, (n, t) in enumerate(columns)]
+    return [parse_value(F.try_element_at(F.col(fields), F.lit(i + 1)), t).alias(n) for i, (n, t) in enumerate(columns)]
 
 
 def positional_line_ok(columns=STUDENT_COLUMNS, fields: str = "fields") -> Column:
@@ -182,7 +184,7 @@ def positional_line_ok(columns=STUDENT_COLUMNS, fields: str = "fields") -> Colum
     checks = [F.size(F.col(fields)) == len(columns)]
     for i, (_, t) in enumerate(columns):
         if t != "string":
-            checks.append(value_ok(F.element_at(F.col(fields), i + 1), t))
+            checks.append(value_ok(F.try_element_at(F.col(fields), F.lit(i + 1)), t))
     out = checks[0]
     for c in checks[1:]:
         out = out & c
