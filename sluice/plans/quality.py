@@ -24,21 +24,27 @@ def _outside(c: str, lo: float, hi: float) -> Column:
     return F.col(c).isNotNull() & ((F.col(c) < lo) | (F.col(c) > hi))
 
 
-# Range checks in the order they are reported; bounds are inclusive and a
-# NULL measure passes.
-CHECKS: list[tuple[str, Column]] = [
-    ("student_id_missing", F.col("student_id").isNull() | (F.trim(F.col("student_id")) == "")),
-    ("study_hours_range", _outside("study_hours_per_day", 0, 24)),
-    ("attendance_range", _outside("attendance_percentage", 0, 100)),
-    ("sleep_hours_range", _outside("sleep_hours", 0, 24)),
-    ("screen_hours_range", _outside("screen_hours", 0, 24)),
-    ("exercise_days_range", _outside("exercise_days", 0, 7)),
-    ("exam_score_range", _outside("exam_score", 0, 100)),
-]
-
-
-def with_failed_checks(habits: DataFrame, checks=CHECKS) -> DataFrame:
+# Range checks in the order they are reported: (name, column, low, high).
+# Bounds are inclusive and a NULL measure passes.
+RANGE_CHECKS = (
+    ("study_hours_range", "study_hours_per_day", 0, 24),
+    ("attendance_range", "attendance_percentage", 0, 100),
+    ("sleep_hours_range", "sleep_hours", 0, 24),
+    ("screen_hours_range", "screen_hours", 0, 24),
+    ("exercise_days_range", "exercise_days", 0, 7),
+    ("exam_score_range", "exam_score", 0, 100),
+)
+
+
+def student_checks() -> list[tuple[str, Column]]:
+    """The missing-id check followed by the range checks, as Columns."""
+    checks = [("student_id_missing", F.col("student_id").isNull() | (F.trim(F.col("student_id")) == ""))]
+    return checks + [(name, _outside(c, lo, hi)) for name, c, lo, hi in RANGE_CHECKS]
+
+
+def with_failed_checks(habits: DataFrame, checks: list[tuple[str, Column]] | None = None) -> DataFrame:
     """Add ``failed_checks``: names of the failed checks, in check order."""
+    checks = checks if checks is not None else student_checks()
     names = F.array(*[F.when(cond, F.lit(name)) for name, cond in checks])
     return habits.withColumn("failed_checks", F.filter(names, lambda x: x.isNotNull()))
 
