@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.joins import join_small
+from ..operators.joins import join_small, spread
 
 # One CSV field: a fully quoted field followed by a comma or the end, or
 # any run of non-comma text. The look-behind anchors each field at the
@@ -143,11 +143,12 @@ def object_lines(lines: DataFrame, objects: DataFrame | None = None) -> DataFram
 
     Returns ``object_id, line_no, line`` (as stored) and ``text`` (cleaned).
     """
-    df = lines.select("object_id", "line_no", "line", clean_text("line").alias("text")).where(F.col("text") != "")
+    df = lines
     if objects is not None:
         ids = objects.select("object_id").distinct()
         df = join_small(df, ids, "object_id", "left_semi")
-    return df
+    df = spread(df)
+    return df.select("object_id", "line_no", "line", clean_text("line").alias("text")).where(F.col("text") != "")
 
 
 def headers_and_rows(lines: DataFrame, objects: DataFrame | None = None,
