@@ -135,3 +135,24 @@ def test_file_ingest_restart_adds_only_new_files(spark):
     jobs.run_until_caught_up(ingest_new_files(spark, f"{root}/src", schema, out, ckpt))
     jobs.run_until_caught_up(ingest_new_files(spark, f"{root}/src", schema, out, ckpt))
     assert sorted(r.k for r in spark.read.parquet(out).collect()) == [1, 2, 3]
+
+
+def test_report_sql_forms_equal_the_dataframe_forms(spark, db):
+    from sluice.plans import reports
+    students = spark.createDataFrame([("S1", 2.0, 90.0, 7.0), ("S1", 4.0, 80.0, None), (None, 1.0, 50.0, 6.0)],
+                                     "student_id string, study_hours_per_day double, attendance_percentage double, "
+                                     "sleep_hours double")
+    employees = spark.createDataFrame([(1, "eng", 900), (2, "eng", 800), (3, "eng", 700), (4, "eng", 700),
+                                       (6, "ops", None), (8, None, 300)], "user_id bigint, dept string, salary bigint")
+    TB.append_table(students, f"{db}.students")
+    TB.append_table(employees, f"{db}.employees")
+    reports.insert_reports_sql(spark, f"{db}.students", f"{db}.employees", db)
+    reports.insert_reports_sql(spark, f"{db}.students", f"{db}.employees", db)
+    from collections import Counter
+
+    def twice(df):
+        return Counter(tuple(r) for r in df.collect() for _ in range(2))
+
+    assert Counter(tuple(r) for r in spark.table(f"{db}.student_avg_metrics").collect()) == \
+        twice(reports.student_averages(students))
+    assert Counter(tuple(r) for r in spark.table(f"{db}.top_3_salary").collect()) == twice(reports.top_salaries(employees))
