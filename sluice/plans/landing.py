@@ -107,8 +107,32 @@ def skipped_objects_audit(objects: DataFrame, runs: DataFrame) -> DataFrame:
     return cands.join(chosen, "object_id", "left_anti").select("object_id", "name", "updated_at")
 
 
+def load_freshness(objects: DataFrame, runs: DataFrame) -> DataFrame:
+    """How old the object each newest-file run picked was when the run started.
+
+    One row per run of the listing task; the age is NULL when nothing was
+    visible. A large age means no new file had arrived and the run
+    appended an old object again.
+    """
+    pts = runs.where(F.col("dag_id").endswith(LOAD_DAG_SUFFIX) & (F.col("task_id") == LOAD_TASK)
+                     & F.col("start_date").isNotNull()).select("task_run_id", "dag_id", "start_date")
+    cands = L.candidates(objects, BUCKET, STUDENT_PREFIX).select(
+        "updated_at", "deleted_at",
+        F.struct((-F.unix_micros("updated_at")).alias("u"), F.col("name").alias("name"),
+                 F.col("object_id").alias("object_id"), F.col("updated_at").alias("updated_at")).alias("pick"))
+    best = stab_min(cands, pts, "updated_at", "deleted_at", "pick", "start_date", "task_run_id")
+    out = pts.join(best, "task_run_id", "left")
+    age = (F.unix_micros("start_date") - F.unix_micros(F.col("pick.updated_at"))).cast("double") / 1_000_000.0
+    return out.select("task_run_id", "dag_id", "start_date", F.col("pick.object_id").alias("object_id"),
+                      F.col("pick.name").alias("name"), age.alias("object_age_seconds"))
+
+
 # ------------------------------------------------ jobs over a data folder
 
+
+def load_freshness_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_freshness(_obj(spark, data_dir), read_table(spark, data_dir, "task_runs"))
+
 def _obj(spark, d):
     return read_table(spark, d, "landing_objects")
 
@@ -204,3 +228,16 @@ SELECT c.object_id, c.name, c.updated_at FROM ({_CANDS}) c
 WHERE c.updated_at >= (SELECT min(start_date) FROM ok) AND c.updated_at <= (SELECT max(start_date) FROM ok)
   AND c.object_id NOT IN (SELECT object_id FROM ok WHERE object_id IS NOT NULL)
 """
+
+LOAD_FRESHNESS_PER_RUN_CHECK_SQL = f"""
+WITH runs AS (SELECT task_run_id, dag_id, start_date FROM task_runs WHERE dag_id LIKE '%load_latest_students'
+              AND task_id = 'get_latest_file' AND start_date IS NOT NULL),
+cands AS ({_CANDS}),
+hits AS (SELECT r.task_run_id, r.dag_id, r.start_date, c.object_id, c.name, c.updated_at,
+                row_number() OVER (PARTITION BY r.task_run_id ORDER BY c.updated_at DESC, c.name ASC) AS rn
+         FROM runs r LEFT JOIN cands c ON c.updated_at <= r.start_date
+              AND (c.deleted_at IS NULL OR c.deleted_at > r.start_date))
+SELECT task_run_id, dag_id, start_date, object_id, name,
+       (epoch_us(start_date) - epoch_us(updated_at)) / 1000000.0 AS object_age_seconds
+FROM hits WHERE rn = 1
+"""

@@ -22,6 +22,10 @@ from .reports import student_averages
 INSTANCE = ["dag_id", "run_id", "task_id"]
 
 
+def _runs(spark, d):
+    return read_table(spark, d, "task_runs")
+
+
 def duration_seconds() -> Column:
     """end_date minus start_date in fractional seconds (as stored, may be negative)."""
     return (F.unix_micros("end_date") - F.unix_micros("start_date")).cast("double") / 1_000_000.0
@@ -168,12 +172,47 @@ def run_interval_row_counts(runs: DataFrame, habits: DataFrame) -> DataFrame:
         .select("dag_id", "run_id", "data_interval_start", "data_interval_end", "rows_in_interval")
 
 
+def run_wall_times(runs: DataFrame) -> DataFrame:
+    """Wall time of every workflow run: first task start to last task end.
+
+    ``last_end`` and ``wall_seconds`` are NULL while any try of the run is
+    still running or when no try has started.
+    """
+    per_run = runs.groupBy("dag_id", "run_id").agg(
+        F.first("run_type", ignorenulls=True).alias("_rt"),
+        F.countDistinct("task_id").alias("tasks"), F.count(F.lit(1)).alias("tries"),
+        F.min("start_date").alias("first_start"),
+        F.when(F.bool_or(F.col("state") == "running"), F.lit(None).cast("timestamp"))
+         .otherwise(F.max("end_date")).alias("last_end"))
+    wall = (F.unix_micros("last_end") - F.unix_micros("first_start")).cast("double") / 1_000_000.0
+    return per_run.select("dag_id", "run_id", "tasks", "tries", "first_start", "last_end", wall.alias("wall_seconds"))
+
+
+def scheduler_lag_by_dag(runs: DataFrame) -> DataFrame:
+    """Delay from a scheduled run's interval end to its first task start, per workflow.
+
+    A daily run becomes due when its data interval ends; the lag is how
+    long the scheduler took to start its first task.
+    """
+    sched = runs.where((F.col("run_type") == "scheduled") & F.col("start_date").isNotNull())
+    per_run = sched.groupBy("dag_id", "run_id").agg(F.max("data_interval_end").alias("_due"),
+                                                    F.min("start_date").alias("_start"))
+    lag = (F.unix_micros("_start") - F.unix_micros("_due")).cast("double") / 1_000_000.0
+    return (per_run.withColumn("lag", lag).groupBy("dag_id")
+            .agg(F.count(F.lit(1)).alias("runs"), F.avg("lag").alias("avg_lag_seconds"),
+                 F.max("lag").alias("max_lag_seconds")))
+
+
 # ------------------------------------------------ jobs over a data folder
 
-def _runs(spark, d):
-    return read_table(spark, d, "task_runs")
+
+def run_wall_times_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_wall_times(_runs(spark, data_dir))
 
 
+def scheduler_lag_by_dag_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scheduler_lag_by_dag(_runs(spark, data_dir))
+
 def task_run_durations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return task_run_durations(_runs(spark, data_dir))
 
@@ -308,3 +347,17 @@ SELECT r.dag_id, r.run_id, r.data_interval_start, r.data_interval_end,
           AND s.submitted_at < r.data_interval_end) AS rows_in_interval
 FROM r
 """
+
+RUN_WALL_TIMES_CHECK_SQL = """
+SELECT dag_id, run_id, count(DISTINCT task_id) AS tasks, count(*) AS tries, min(start_date) AS first_start,
+       CASE WHEN bool_or(state = 'running') THEN NULL ELSE max(end_date) END AS last_end,
+       (epoch_us(CASE WHEN bool_or(state = 'running') THEN NULL ELSE max(end_date) END) - epoch_us(min(start_date)))
+         / 1000000.0 AS wall_seconds
+FROM task_runs GROUP BY dag_id, run_id
+"""
+
+SCHEDULER_LAG_BY_DAG_CHECK_SQL = """
+WITH r AS (SELECT dag_id, run_id, (epoch_us(min(start_date)) - epoch_us(max(data_interval_end))) / 1000000.0 AS lag
+           FROM task_runs WHERE run_type = 'scheduled' AND start_date IS NOT NULL GROUP BY dag_id, run_id)
+SELECT dag_id, count(*) AS runs, avg(lag) AS avg_lag_seconds, max(lag) AS max_lag_seconds FROM r GROUP BY dag_id
+"""

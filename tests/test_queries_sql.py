@@ -65,6 +65,9 @@ CASES = [
      quality.STUDENT_HABITS_NULL_PROFILE_CHECK_SQL),
     ("duplicate_habit_rows", quality.duplicate_habit_rows, quality.DUPLICATE_HABIT_ROWS_CHECK_SQL),
     ("interval_slice_habits", quality.interval_slice_habits, quality.INTERVAL_SLICE_HABITS_CHECK_SQL),
+    ("load_freshness_per_run", landing.load_freshness_per_run, landing.LOAD_FRESHNESS_PER_RUN_CHECK_SQL),
+    ("run_wall_times", operations.run_wall_times_job, operations.RUN_WALL_TIMES_CHECK_SQL),
+    ("scheduler_lag_by_dag", operations.scheduler_lag_by_dag_job, operations.SCHEDULER_LAG_BY_DAG_CHECK_SQL),
 ]
 
 SCALES = ["sf0.001", "odd"]
