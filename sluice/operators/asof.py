@@ -56,8 +56,8 @@ def stab_min(intervals: DataFrame, points: DataFrame, start: str, end: str, payl
 
     ``intervals`` has TIMESTAMP columns ``start``/``end`` and an orderable
     ``payload``; ``points`` has a TIMESTAMP ``t`` and a unique ``point_key``.
-    Returns ``point_key, payload`` for every point (payload NULL when no
-    interval contains it).
+    Returns ``point_key, payload`` for every point that some interval
+    contains (a point outside every interval has no row).
     """
     s = F.unix_micros(F.col(start))
     e = F.coalesce(F.unix_micros(F.col(end)), F.lit(OPEN_END).cast("bigint"))
@@ -70,5 +70,4 @@ def stab_min(intervals: DataFrame, points: DataFrame, start: str, end: str, payl
               .select(point_key, F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))).alias("lvl"), tm.alias("_tm"))
               .select(point_key, "lvl", _shr(F.col("_tm"), F.col("lvl")).alias("blk")))
     hits = join_small(probes, pieces, ["lvl", "blk"], "inner")
-    best = hits.groupBy(point_key).agg(F.min("_payload").alias(payload))
-    return points.select(point_key).distinct().join(best, point_key, "left")
+    return hits.groupBy(point_key).agg(F.min("_payload").alias(payload))

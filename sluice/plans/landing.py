@@ -68,7 +68,7 @@ def choice_as_of(objects: DataFrame, points: DataFrame, t: str, key: str,
                  bucket: str = BUCKET, prefix: str = STUDENT_PREFIX) -> DataFrame:
     """For each point, the version the newest-file load would pick at instant ``t``.
 
-    Returns ``key, object_id, name`` (NULLs when nothing was visible).
+    Returns ``key, object_id, name`` for the points that saw a candidate.
     """
     cands = L.candidates(objects, bucket, prefix).select(
         "updated_at", "deleted_at",
@@ -88,7 +88,7 @@ def object_chosen_per_run(objects: DataFrame, runs: DataFrame) -> DataFrame:
 def repeated_load_audit(objects: DataFrame, runs: DataFrame) -> DataFrame:
     """How often successful runs chose each version (above 1 = appended twice)."""
     pts = load_runs(runs, successful_only=True)
-    chosen = choice_as_of(objects, pts, "start_date", "task_run_id").where(F.col("object_id").isNotNull())
+    chosen = choice_as_of(objects, pts, "start_date", "task_run_id")
     return (pts.join(chosen, "task_run_id").groupBy("object_id", "name")
             .agg(F.count(F.lit(1)).alias("times_chosen"), F.min("start_date").alias("first_run"),
                  F.max("start_date").alias("last_run")))
@@ -97,8 +97,7 @@ def repeated_load_audit(objects: DataFrame, runs: DataFrame) -> DataFrame:
 def skipped_objects_audit(objects: DataFrame, runs: DataFrame) -> DataFrame:
     """Loadable student versions updated during the load's active period that no run chose."""
     pts = load_runs(runs, successful_only=True)
-    chosen = choice_as_of(objects, pts, "start_date", "task_run_id").where(F.col("object_id").isNotNull()) \
-        .select("object_id").distinct()
+    chosen = choice_as_of(objects, pts, "start_date", "task_run_id").select("object_id").distinct()
     span = pts.agg(F.min("start_date").alias("_lo"), F.max("start_date").alias("_hi")).first()
     if span is None or span["_lo"] is None:
         return L.candidates(objects, BUCKET, STUDENT_PREFIX).select("object_id", "name", "updated_at").limit(0)

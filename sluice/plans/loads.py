@@ -175,7 +175,7 @@ def replay_daily(objects: DataFrame, lines: DataFrame, first_day: dt.date, last_
     spark = objects.sparkSession
     days = spark.range(1).select(F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("day")) \
         .withColumn("run_at", F.to_timestamp(F.date_add("day", 1)))
-    picks = choice_as_of(objects, days, "run_at", "day", bucket, prefix).where(F.col("object_id").isNotNull())
+    picks = choice_as_of(objects, days, "run_at", "day", bucket, prefix)
     per_version = picks.groupBy("object_id", "name").agg(F.count(F.lit(1)).alias("times_appended"))
     chosen_objects = join_small(objects, per_version.select("object_id"), "object_id", "left_semi")
     verdicts = object_validity(chosen_objects, lines, C.STUDENT_COLUMNS).where("valid")

@@ -92,7 +92,7 @@ def test_stab_min_matches_brute_force(spark):
            for r in stab_min(idf, pdf, "s", "e", "pay", "t", "k").collect()}
     for k, t in points:
         live = [(u, i) for s, e, u, i in intervals if s <= t and (e is None or t < e)]
-        assert got[k] == (min(live) if live else None), k
+        assert got.get(k) == (min(live) if live else None), k
 
 
 def test_count_in_intervals_matches_brute_force(spark):
