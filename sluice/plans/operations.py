@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from ..functions.calendar import DEFAULT_ZONE, is_local_weekend, local_weekday
 from ..functions.context import stamp_run
 from ..operators.intervals import count_in_intervals
-from ..operators.joins import join_small
 from ..sources.dataset import read_table
 from .reports import student_averages
 

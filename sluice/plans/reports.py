@@ -156,7 +156,6 @@ def duplicate_employee_ids(employees: DataFrame) -> DataFrame:
     column: its number of distinct whole rows is 1.
     """
     cols = employees.columns
-    whole = F.struct(*[F.col(c) for c in cols])
     current_order = F.struct(
         (-F.unix_micros("updated_at")).alias("a"),
         F.col("salary").isNull().alias("b"), (-F.col("salary")).alias("c"),
@@ -169,7 +168,6 @@ def duplicate_employee_ids(employees: DataFrame) -> DataFrame:
         (F.count(F.lit(1)) == 1).alias("exact_copies"),
         F.min_by(F.struct("salary", "dept"), current_order).alias("_cur"),
     )
-    del whole
     return (out.where(F.col("row_count") >= 2)
             .select("user_id", F.col("row_count").cast("bigint"), F.col("distinct_salaries").cast("bigint"),
                     "exact_copies", F.col("_cur.salary").alias("current_salary"), F.col("_cur.dept").alias("current_dept")))

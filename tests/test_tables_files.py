@@ -3,7 +3,6 @@
 import os
 import tempfile
 import time
-import uuid
 
 import pytest
 from pyspark.sql import functions as F
