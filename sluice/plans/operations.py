@@ -74,6 +74,17 @@ def retried_task_instances(runs: DataFrame) -> DataFrame:
                       (F.coalesce(F.col("final_state") == "success", F.lit(False))).alias("recovered"))
 
 
+def retry_recovery_by_operator(runs: DataFrame) -> DataFrame:
+    """Per operator: task instances that needed a retry and the share a retry recovered."""
+    ops = runs.groupBy(*INSTANCE).agg(F.max_by("operator", _latest_try_order()).alias("operator"),
+                                      F.min("try_number").alias("_first"), F.max("try_number").alias("_last"),
+                                      F.max_by("state", _latest_try_order()).alias("_final"))
+    retried = ops.where(F.col("_first") < F.col("_last"))
+    out = retried.groupBy("operator").agg(F.count(F.lit(1)).alias("retried_instances"),
+                                          F.count(F.when(F.col("_final") == "success", F.lit(1))).alias("recovered"))
+    return out.withColumn("recovery_share", (F.col("recovered") / F.col("retried_instances")).cast("double"))
+
+
 def missing_daily_runs(runs: DataFrame, last_day: dt.date = dt.date(2025, 12, 31)) -> DataFrame:
     """Days without a scheduled or backfill run, per daily workflow.
 
@@ -205,6 +216,10 @@ def scheduler_lag_by_dag(runs: DataFrame) -> DataFrame:
 # ------------------------------------------------ jobs over a data folder
 
 
+def retry_recovery_by_operator_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retry_recovery_by_operator(_runs(spark, data_dir))
+
+
 def run_wall_times_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_wall_times(_runs(spark, data_dir))
 
@@ -360,3 +375,13 @@ WITH r AS (SELECT dag_id, run_id, (epoch_us(min(start_date)) - epoch_us(max(data
            FROM task_runs WHERE run_type = 'scheduled' AND start_date IS NOT NULL GROUP BY dag_id, run_id)
 SELECT dag_id, count(*) AS runs, avg(lag) AS avg_lag_seconds, max(lag) AS max_lag_seconds FROM r GROUP BY dag_id
 """
+
+RETRY_RECOVERY_BY_OPERATOR_CHECK_SQL = """
+WITH i AS (SELECT dag_id, run_id, task_id, min(try_number) AS first_try, max(try_number) AS last_try,
+                  arg_max(operator, (try_number, task_run_id)) AS operator,
+                  arg_max(state, (try_number, task_run_id)) AS final_state
+           FROM task_runs GROUP BY dag_id, run_id, task_id)
+SELECT operator, count(*) AS retried_instances, count(*) FILTER (WHERE final_state = 'success') AS recovered,
+       count(*) FILTER (WHERE final_state = 'success') / count(*) AS recovery_share
+FROM i WHERE first_try < last_try GROUP BY operator
+"""

@@ -68,6 +68,9 @@ CASES = [
     ("load_freshness_per_run", landing.load_freshness_per_run, landing.LOAD_FRESHNESS_PER_RUN_CHECK_SQL),
     ("run_wall_times", operations.run_wall_times_job, operations.RUN_WALL_TIMES_CHECK_SQL),
     ("scheduler_lag_by_dag", operations.scheduler_lag_by_dag_job, operations.SCHEDULER_LAG_BY_DAG_CHECK_SQL),
+    ("student_progress", reports.student_progress, reports.STUDENT_PROGRESS_CHECK_SQL),
+    ("retry_recovery_by_operator", operations.retry_recovery_by_operator_job,
+     operations.RETRY_RECOVERY_BY_OPERATOR_CHECK_SQL),
 ]
 
 SCALES = ["sf0.001", "odd"]
