@@ -71,10 +71,12 @@ def spread(df: DataFrame) -> DataFrame:
     already split -- any large input -- is left as it is, with no shuffle.
     """
     spark: SparkSession = df.sparkSession
-    want = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df
+    try:
+        want = spark.sparkContext.defaultParallelism
+        have = df.rdd.getNumPartitions()
+    except Exception:  # sessions without an RDD view: leave the layout alone
+        return df
+    return df.repartition(want) if have < want else df
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, cols) -> Column:
