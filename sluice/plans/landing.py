@@ -188,14 +188,14 @@ WHERE bucket = 'landing-zone-01' AND starts_with(name, 'students/') AND deleted_
 """
 
 PREFIX_STORAGE_SUMMARY_CHECK_SQL = """
-SELECT bucket, regexp_extract(name, '^[^/]*/?', 0) AS top_prefix, count(*) AS objects, sum(size_bytes) AS bytes,
+SELECT bucket, regexp_extract(name, '^[^/]*/?', 0) AS top_prefix, count(*) AS objects, CAST(sum(size_bytes) AS BIGINT) AS bytes,
        count(*) FILTER (WHERE size_bytes = 0) AS empty_objects, max(updated_at) AS newest_update
 FROM landing_objects WHERE deleted_at IS NULL GROUP BY 1, 2
 """
 
 OBJECT_VERSION_HISTORY_CHECK_SQL = """
 SELECT bucket, name, count(*) AS versions, min(created_at) AS first_created, max(updated_at) AS last_updated,
-       sum(size_bytes) AS total_bytes,
+       CAST(sum(size_bytes) AS BIGINT) AS total_bytes,
        arg_max(object_id, generation) FILTER (WHERE deleted_at IS NULL) AS live_object_id
 FROM landing_objects GROUP BY bucket, name
 """
@@ -210,7 +210,7 @@ SELECT bucket, top_prefix, object_id, name, updated_at FROM (
 
 DAILY_OBJECT_ARRIVALS_CHECK_SQL = """
 SELECT CAST(make_timestamp(epoch_us(created_at)) AS DATE) AS day, bucket,
-       regexp_extract(name, '^[^/]*/?', 0) AS top_prefix, count(*) AS versions, sum(size_bytes) AS bytes
+       regexp_extract(name, '^[^/]*/?', 0) AS top_prefix, count(*) AS versions, CAST(sum(size_bytes) AS BIGINT) AS bytes
 FROM landing_objects GROUP BY 1, 2, 3
 """
 
