@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,10 +49,6 @@ def schema_of(columns) -> T.StructType:
     return T.StructType([T.StructField(n, T._parse_datatype_string(t), True) for n, t in columns])
 
 
-def _objects_by_id(objects: DataFrame, ids: list[int]) -> DataFrame:
-    return objects.where(F.col("object_id").isin(ids))
-
-
 def object_validity(objects: DataFrame, lines: DataFrame, columns=C.STUDENT_COLUMNS) -> DataFrame:
     """Validity of each object in ``objects`` for a positional load.
 
@@ -73,12 +70,25 @@ def typed_object_rows(objects: DataFrame, lines: DataFrame, columns=C.STUDENT_CO
     return C.typed_rows(rows, columns)
 
 
-def _check_one(objects: DataFrame, lines: DataFrame, object_id: int, columns) -> tuple[DataFrame, dict]:
-    one = objects.where(F.col("object_id") == F.lit(object_id))
-    body = lines.where(F.col("object_id") == F.lit(object_id))
-    verdict = object_validity(one, body, columns).first()
-    rows = typed_object_rows(one, body, columns)
-    return rows, (verdict.asDict() if verdict else {"valid": False, "reason": "no_content", "data_lines": 0})
+class _ParsedObject:
+    """One object's parsed lines, kept between the validity check and the write.
+
+    The rows are cached (memory, then disk) so that validating the whole
+    object and writing it parse the lines once; a lost cache block is
+    recomputed from the lines.
+    """
+
+    def __init__(self, lines: DataFrame, object_id: int, columns):
+        body = lines.where(F.col("object_id") == F.lit(object_id))
+        headers, rows = C.headers_and_rows(body)
+        self._rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        verdict = C.validate_objects(headers, self._rows, columns).first()
+        self.verdict = verdict.asDict() if verdict else {"object_id": object_id, "valid": False,
+                                                         "reason": "no_content", "data_lines": 0}
+        self.typed = C.typed_rows(self._rows, columns)
+
+    def release(self) -> None:
+        self._rows.unpersist()
 
 
 def load_latest(spark: SparkSession, objects: DataFrame, lines: DataFrame, table: str,
@@ -91,11 +101,14 @@ def load_latest(spark: SparkSession, objects: DataFrame, lines: DataFrame, table
     """
     ensure_table(spark, table, schema_of(C.STUDENT_COLUMNS))
     pick = L.choose_newest(objects, bucket, prefix)
-    rows, verdict = _check_one(objects, lines, pick["object_id"], C.STUDENT_COLUMNS)
-    if not verdict["valid"]:
-        raise LoadFailed(f"{pick['name']}: {verdict['reason']}")
-    append_table(rows.drop("object_id", "line_no"), table)
-    return {**pick, **verdict}
+    parsed = _ParsedObject(lines, pick["object_id"], C.STUDENT_COLUMNS)
+    try:
+        if not parsed.verdict["valid"]:
+            raise LoadFailed(f"{pick['name']}: {parsed.verdict['reason']}")
+        append_table(parsed.typed.drop("object_id", "line_no"), table)
+    finally:
+        parsed.release()
+    return {**pick, **parsed.verdict}
 
 
 def live_version(objects: DataFrame, name: str, bucket: str = BUCKET) -> dict:
@@ -115,11 +128,14 @@ def refresh_table(spark: SparkSession, objects: DataFrame, lines: DataFrame, tab
     """
     ensure_table(spark, table, schema_of(columns))
     pick = live_version(objects, name, bucket)
-    rows, verdict = _check_one(objects, lines, pick["object_id"], columns)
-    if not verdict["valid"]:
-        raise LoadFailed(f"{name}: {verdict['reason']}")
-    replace_table(rows.drop("object_id", "line_no"), table)
-    return {**pick, **verdict}
+    parsed = _ParsedObject(lines, pick["object_id"], columns)
+    try:
+        if not parsed.verdict["valid"]:
+            raise LoadFailed(f"{name}: {parsed.verdict['reason']}")
+        replace_table(parsed.typed.drop("object_id", "line_no"), table)
+    finally:
+        parsed.release()
+    return {**pick, **parsed.verdict}
 
 
 REPORT_SCHEMAS = {
