@@ -70,6 +70,34 @@ def typed_object_rows(objects: DataFrame, lines: DataFrame, columns=C.STUDENT_CO
     return C.typed_rows(rows, columns)
 
 
+class ParsedObjects:
+    """Several objects' parsed lines, shared by their verdicts and their rows.
+
+    ``verdicts`` (``object_id, valid, reason, data_lines``, one row per
+    object, ``no_content`` for objects without lines) and ``typed`` are
+    both derived from one cached parse; call ``release`` after writing.
+    A lost cache block is recomputed from the lines.
+    """
+
+    def __init__(self, objects: DataFrame, lines: DataFrame, columns=C.STUDENT_COLUMNS):
+        headers, rows = C.headers_and_rows(lines, objects)
+        self._rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        v = C.validate_objects(headers, self._rows, columns)
+        out = join_small(objects.select("object_id").distinct(), v, "object_id", "left")
+        self.verdicts = out.select(
+            "object_id", F.coalesce("valid", F.lit(False)).alias("valid"),
+            F.when(F.col("valid").isNull(), F.lit("no_content")).otherwise(F.col("reason")).alias("reason"),
+            F.coalesce("data_lines", F.lit(0)).cast("bigint").alias("data_lines")).persist()
+        self.typed = C.typed_rows(self._rows, columns)
+
+    def valid_rows(self) -> DataFrame:
+        return join_small(self.typed, self.verdicts.where("valid").select("object_id"), "object_id", "left_semi")
+
+    def release(self) -> None:
+        self.verdicts.unpersist()
+        self._rows.unpersist()
+
+
 class _ParsedObject:
     """One object's parsed lines, kept between the validity check and the write.
 
@@ -172,14 +200,14 @@ def load_all_once(spark: SparkSession, objects: DataFrame, lines: DataFrame, tab
                   bucket: str = BUCKET, prefix: str = STUDENT_PREFIX) -> None:
     """Backfill every listed object once; invalid objects go to ``rejects``."""
     listed = L.list_objects(objects, bucket, prefix).select("object_id", "name")
-    verdicts = object_validity(listed, lines, C.STUDENT_COLUMNS)
-    valid_ids = verdicts.where("valid").select("object_id")
-    rows = typed_object_rows(listed, lines, C.STUDENT_COLUMNS)
-    loaded = join_small(rows, valid_ids, "object_id", "left_semi")
-    append_table(loaded.withColumnRenamed("object_id", "source_object_id")
-                 .select(*[n for n, _ in C.STUDENT_COLUMNS], "source_object_id"), table)
-    bad = join_small(verdicts.where(~F.col("valid")), listed, "object_id", "inner")
-    append_table(bad.select("object_id", "name", "reason"), rejects)
+    parsed = ParsedObjects(listed, lines, C.STUDENT_COLUMNS)
+    try:
+        append_table(parsed.valid_rows().withColumnRenamed("object_id", "source_object_id")
+                     .select(*[n for n, _ in C.STUDENT_COLUMNS], "source_object_id"), table)
+        bad = join_small(parsed.verdicts.where(~F.col("valid")), listed, "object_id", "inner")
+        append_table(bad.select("object_id", "name", "reason"), rejects)
+    finally:
+        parsed.release()
 
 
 def replay_daily(objects: DataFrame, lines: DataFrame, first_day: dt.date, last_day: dt.date,
@@ -212,10 +240,10 @@ def upsert_exports(spark: SparkSession, objects: DataFrame, lines: DataFrame, ta
     """
     exports = objects.where((F.col("bucket") == bucket) & F.col("name").startswith(prefix)
                             & L.is_live() & (F.col("size_bytes") > 0)).select("object_id", "name", "updated_at")
-    verdicts = object_validity(exports, lines, C.EMPLOYEE_COLUMNS)
-    valid = join_small(exports, verdicts.where("valid").select("object_id"), "object_id", "left_semi")
-    rows = typed_object_rows(valid, lines, C.EMPLOYEE_COLUMNS).where(F.col("user_id").isNotNull())
-    rows = join_small(rows, valid, "object_id", "inner").select(
+    parsed = ParsedObjects(exports, lines, C.EMPLOYEE_COLUMNS)
+    verdicts = parsed.verdicts
+    rows = parsed.valid_rows().where(F.col("user_id").isNotNull())
+    rows = join_small(rows, exports, "object_id", "inner").select(
         "user_id", "full_name", "dept", "salary", "hired_on", F.col("object_id").alias("source_object_id"),
         F.col("updated_at").alias("source_updated_at"), F.col("name").alias("source_name"),
         F.col("line_no").alias("source_line_no"))
@@ -230,6 +258,7 @@ def upsert_exports(spark: SparkSession, objects: DataFrame, lines: DataFrame, ta
     replace_table(merged, table)
     bad = join_small(verdicts.where(~F.col("valid")), exports, "object_id", "inner")
     append_table(bad.select("object_id", "name", "reason"), skipped)
+    parsed.release()
 
 
 # Column types by header name for line checks; other names are text.
