@@ -28,18 +28,45 @@ DEFAULT_CONF = {
 }
 
 
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def scale_settings(input_bytes: int, partition_bytes: int = TARGET_PARTITION_BYTES) -> dict:
+    """Settings sized for an input of ``input_bytes`` (e.g. 100 TB on a large cluster).
+
+    Scan splits and shuffle partitions of about ``partition_bytes`` keep
+    every task's share well inside executor memory; adaptive execution
+    then coalesces small shuffle partitions and splits skewed ones (any
+    partition over 4x the median and 1 GB is split).
+    """
+    shuffle = max(200, -(-int(input_bytes) // partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(1024 * 1024 * 1024),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "sluice",
                   shuffle_partitions: int | None = None,
-                  extra_conf: dict | None = None) -> SparkSession:
+                  extra_conf: dict | None = None, input_bytes: int | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume.
 
     The session time zone is pinned to UTC: every instant in the landing
     and task tables is UTC, and local-calendar logic converts explicitly.
+    Pass ``input_bytes`` to size partitions for the data (see
+    ``scale_settings``).
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
+    if input_bytes is not None:
+        conf.update(scale_settings(input_bytes))
     if shuffle_partitions is not None:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
