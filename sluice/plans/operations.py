@@ -85,6 +85,16 @@ def retry_recovery_by_operator(runs: DataFrame) -> DataFrame:
     return out.withColumn("recovery_share", (F.col("recovered") / F.col("retried_instances")).cast("double"))
 
 
+def host_failure_rates(runs: DataFrame) -> DataFrame:
+    """Tries and failures per worker host (tries without a host are left out)."""
+    hosted = runs.where(F.col("hostname").isNotNull())
+    out = hosted.groupBy("hostname").agg(
+        F.count(F.lit(1)).alias("tries"),
+        F.count(F.when(F.col("state") == "failed", F.lit(1))).alias("failed"),
+        F.count(F.when(F.col("state") == "up_for_retry", F.lit(1))).alias("retried"))
+    return out.withColumn("failure_share", ((F.col("failed") + F.col("retried")) / F.col("tries")).cast("double"))
+
+
 def missing_daily_runs(runs: DataFrame, last_day: dt.date = dt.date(2025, 12, 31)) -> DataFrame:
     """Days without a scheduled or backfill run, per daily workflow.
 
@@ -220,6 +230,10 @@ def retry_recovery_by_operator_job(spark: SparkSession, data_dir: str) -> DataFr
     return retry_recovery_by_operator(_runs(spark, data_dir))
 
 
+def host_failure_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return host_failure_rates(_runs(spark, data_dir))
+
+
 def run_wall_times_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_wall_times(_runs(spark, data_dir))
 
@@ -385,3 +399,10 @@ SELECT operator, count(*) AS retried_instances, count(*) FILTER (WHERE final_sta
        count(*) FILTER (WHERE final_state = 'success') / count(*) AS recovery_share
 FROM i WHERE first_try < last_try GROUP BY operator
 """
+
+HOST_FAILURE_RATES_CHECK_SQL = """
+SELECT hostname, count(*) AS tries, count(*) FILTER (WHERE state = 'failed') AS failed,
+       count(*) FILTER (WHERE state = 'up_for_retry') AS retried,
+       (count(*) FILTER (WHERE state = 'failed') + count(*) FILTER (WHERE state = 'up_for_retry')) / count(*) AS failure_share
+FROM task_runs WHERE hostname IS NOT NULL GROUP BY hostname
+"""

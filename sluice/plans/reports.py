@@ -174,6 +174,14 @@ def current_employee_rows(employees: DataFrame) -> DataFrame:
     return R.newest_per_key(employees, ["user_id"], _current_order(), cols)
 
 
+def current_dept_payroll(employees: DataFrame) -> DataFrame:
+    """Headcount and payroll per department over each user's current row."""
+    current = current_employee_rows(employees)
+    return current.groupBy("dept").agg(
+        F.count(F.lit(1)).alias("headcount"), F.count("salary").alias("salaried"),
+        F.sum("salary").alias("payroll"), F.avg("salary").cast("double").alias("avg_salary"))
+
+
 def duplicate_employee_ids(employees: DataFrame) -> DataFrame:
     """user_ids held by two or more rows, with the current salary and dept.
 
@@ -257,6 +265,10 @@ def duplicate_employee_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_employee_ids(read_table(spark, data_dir, "employees"))
 
 
+def current_dept_payroll_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return current_dept_payroll(read_table(spark, data_dir, "employees"))
+
+
 def current_employee_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_employee_rows(read_table(spark, data_dir, "employees"))
 
@@ -369,3 +381,10 @@ SELECT c.student_id, c.surveys, f.submitted_at AS first_at, l.submitted_at AS la
        l.study_hours_per_day - f.study_hours_per_day AS study_hours_change, l.exam_score - f.exam_score AS exam_score_change
 FROM c JOIN f USING (student_id) JOIN l USING (student_id)
 """
+
+CURRENT_DEPT_PAYROLL_CHECK_SQL = """
+WITH c AS (""" + CURRENT_EMPLOYEE_ROWS_CHECK_SQL + """)
+SELECT dept, count(*) AS headcount, count(salary) AS salaried, CAST(sum(salary) AS BIGINT) AS payroll,
+       avg(salary) AS avg_salary
+FROM c GROUP BY dept
+"""
