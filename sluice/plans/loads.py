@@ -241,6 +241,13 @@ def upsert_exports(spark: SparkSession, objects: DataFrame, lines: DataFrame, ta
     exports = objects.where((F.col("bucket") == bucket) & F.col("name").startswith(prefix)
                             & L.is_live() & (F.col("size_bytes") > 0)).select("object_id", "name", "updated_at")
     parsed = ParsedObjects(exports, lines, C.EMPLOYEE_COLUMNS)
+    try:
+        _merge_exports(spark, parsed, exports, table, skipped)
+    finally:
+        parsed.release()
+
+
+def _merge_exports(spark: SparkSession, parsed: "ParsedObjects", exports: DataFrame, table: str, skipped: str) -> None:
     verdicts = parsed.verdicts
     rows = parsed.valid_rows().where(F.col("user_id").isNotNull())
     rows = join_small(rows, exports, "object_id", "inner").select(
@@ -258,7 +265,6 @@ def upsert_exports(spark: SparkSession, objects: DataFrame, lines: DataFrame, ta
     replace_table(merged, table)
     bad = join_small(verdicts.where(~F.col("valid")), exports, "object_id", "inner")
     append_table(bad.select("object_id", "name", "reason"), skipped)
-    parsed.release()
 
 
 # Column types by header name for line checks; other names are text.

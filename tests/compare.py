@@ -27,9 +27,7 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6) if abs(v) < 1e9 else float(f"{v:.9g}")
+        return "nan" if math.isnan(v) else v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -49,13 +47,36 @@ def spark_rows(df):
     return [tuple(_norm(x) for x in r) for r in df.collect()]
 
 
+def _coarse(v):
+    """Sort key: floats rounded coarsely so that near-equal values sort together."""
+    if isinstance(v, float):
+        return (1, f"{v:.4g}")
+    if isinstance(v, tuple):
+        return (2, tuple(_coarse(x) for x in v))
+    return (0, repr(v))
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_same(df, data_dir: str, sql: str):
+    """Same columns and the same multiset of rows (floats within 1e-9 relative)."""
     cols, rows = duck(data_dir, sql)
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
     got = Counter(spark_rows(df))
     want = Counter(tuple(_norm(x) for x in r) for r in rows)
-    if got != want:
-        extra = list((got - want).items())[:5]
-        missing = list((want - got).items())[:5]
-        raise AssertionError(f"rows differ: {sum(got.values())} vs {sum(want.values())}; "
-                             f"unexpected {extra}; missing {missing}")
+    if got == want:
+        return
+    g = sorted(got.elements(), key=lambda r: tuple(_coarse(x) for x in r))
+    w = sorted(want.elements(), key=lambda r: tuple(_coarse(x) for x in r))
+    if len(g) == len(w) and all(_close(a, b) for a, b in zip(g, w)):
+        return
+    extra = list((got - want).items())[:5]
+    missing = list((want - got).items())[:5]
+    raise AssertionError(f"rows differ: {sum(got.values())} vs {sum(want.values())}; "
+                         f"unexpected {extra}; missing {missing}")
