@@ -1,24 +1,23 @@
 """Join helpers.
 
-Small sides are not broadcast on a guess. ``join_small`` broadcasts the
-small side up front only when the optimizer's size estimate for it --
-an upper bound built from file sizes, which filters and aggregations
-never raise -- is under ``spark.sql.autoBroadcastJoinThreshold``. Any
-other case is a plain join, which adaptive query execution turns into a
-broadcast only after measuring the small side's actual size, and which
-otherwise stays a shuffle join with skewed partitions split.
-``broadcast_if_bounded`` is for callers that want a broadcast decided up
-front: it counts the small side first (reading at most ``max_rows + 1``
-rows) and broadcasts only under that proven bound.
+Small sides are never broadcast on a guess. ``join_small`` caches the
+small side, counts it (reading at most ``max_rows + 1`` rows) and
+broadcasts it only under that proven bound; the join then reuses the
+cached rows. A side over the bound is joined with a shuffle join, which
+adaptive execution may still turn into a broadcast after measuring it,
+and whose skewed partitions it splits. ``build_session`` switches off the
+planner's static, estimate-based broadcasts, so every broadcast rests on a
+count or a measured size.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A side is broadcast up front only when it is proven to hold at most this many rows.
-BROADCAST_MAX_ROWS = 200_000
+# A side is broadcast only when it is proven to hold at most this many rows.
+BROADCAST_MAX_ROWS = 100_000
 
 
 def bounded_rows(df: DataFrame, max_rows: int) -> bool:
@@ -26,40 +25,13 @@ def bounded_rows(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def estimated_bytes(df: DataFrame) -> int | None:
-    """The optimizer's size estimate for ``df`` in bytes (None if unavailable)."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return None
-
-
-def _threshold(spark: SparkSession) -> int:
-    raw = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")).strip().lower()
-    units = {"b": 1, "k": 1024, "kb": 1024, "m": 1024 ** 2, "mb": 1024 ** 2, "g": 1024 ** 3, "gb": 1024 ** 3}
-    for suffix in sorted(units, key=len, reverse=True):
-        if raw.endswith(suffix) and raw[: -len(suffix)].strip().lstrip("-").isdigit():
-            return int(raw[: -len(suffix)]) * units[suffix]
-    try:
-        return int(raw)
-    except ValueError:
-        return 10 * 1024 * 1024
-
-
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
-    """Join with a side expected to be small, never broadcasting ``big``."""
-    limit = _threshold(small.sparkSession)
-    size = estimated_bytes(small)
-    if size is not None and 0 <= size <= limit:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
-
-
-def broadcast_if_bounded(big: DataFrame, small: DataFrame, on, how: str = "inner",
-                         max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``small`` only after a count proves it within ``max_rows``."""
-    if bounded_rows(small, max_rows):
-        return big.join(F.broadcast(small), on, how)
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
+               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join with a side expected to be small, broadcasting it only under a counted bound."""
+    cached = small.persist(StorageLevel.MEMORY_AND_DISK)
+    if bounded_rows(cached, max_rows):
+        return big.join(F.broadcast(cached), on, how)
+    cached.unpersist()
     return big.join(small, on, how)
 
 

@@ -20,6 +20,10 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Broadcast only what adaptive execution has measured to be small; the
+    # planner's static estimates never decide a broadcast.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
     # Streaming state (current rows per key) grows with the data: keep it in
     # RocksDB off the JVM heap, checkpointed as changelogs.
     "spark.sql.streaming.stateStore.providerClass":
@@ -46,7 +50,6 @@ def scale_settings(input_bytes: int, partition_bytes: int = TARGET_PARTITION_BYT
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(1024 * 1024 * 1024),
-        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
         "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
     }
 

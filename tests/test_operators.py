@@ -17,6 +17,7 @@ from sluice.operators.asof import stab_min
 from sluice.operators.intervals import count_in_intervals
 from sluice.operators.routing import merge_branches, route, split_branches
 from sluice.plans.reports import student_averages, top_salaries
+from tests.plan_text import plan_text
 
 def bag(df):
     """Rows as a multiset (order-free, NULL-safe)."""
@@ -44,7 +45,7 @@ def test_top_salaries_fixture(spark):
 
 def test_top_salaries_plan_limits_before_the_shuffle(spark):
     df = spark.createDataFrame(EMPLOYEES, "user_id bigint, dept string, salary bigint")
-    plan = top_salaries(df)._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(top_salaries(df))
     assert "WindowGroupLimit" in plan
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from sluice.plans import landing, operations, quality, reports, requests
 from tests.conftest import data_root
+from tests.plan_text import plan_text
 
 PLAN_JOBS = [
     reports.latest_habit_per_student, reports.current_employee_rows_job, reports.dept_salary_summary_job,
@@ -17,7 +18,7 @@ PLAN_JOBS = [
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    return plan_text(df)
 
 
 @pytest.fixture(scope="module")

@@ -13,6 +13,7 @@ from sluice.plans.files import load_latest_file
 from sluice.sources import files as FS
 from sluice.streaming import jobs
 from sluice.streaming.files import ingest_new_files
+from tests.plan_text import plan_text
 
 
 @pytest.fixture()
@@ -95,7 +96,7 @@ def test_list_files_skips_markers_and_empty_files(spark, landing):
 
 
 def test_list_files_reads_no_content(spark, landing):
-    plan = FS.list_files(spark, landing, "students/")._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(FS.list_files(spark, landing, "students/"))
     assert "content" not in plan.split("ReadSchema")[-1].split("\n")[0]
 
 
