@@ -25,16 +25,34 @@ def bounded_rows(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+_CACHED: list[DataFrame] = []
+
+
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join with a side expected to be small, broadcasting it only under a counted bound."""
+    """Join with a side expected to be small, broadcasting it only under a counted bound.
+
+    The counted side stays cached for the join until ``release_small_sides``.
+    """
     cached = small.persist(StorageLevel.MEMORY_AND_DISK)
     if bounded_rows(cached, max_rows):
+        _CACHED.append(cached)
         return big.join(F.broadcast(cached), on, how)
     cached.unpersist()
     return big.join(small, on, how)
 
 
+def release_small_sides() -> None:
+    """Drop the cached small sides; later evaluations recompute them if needed.
+
+    Jobs call this once their writes are done, and streaming jobs at the
+    end of every micro-batch, so long-running sessions do not accumulate
+    cached blocks.
+    """
+    while _CACHED:
+        _CACHED.pop().unpersist()
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread CPU-heavy row work over the cluster when the input is under-split.
 

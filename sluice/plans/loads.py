@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.joins import join_small
+from ..operators.joins import join_small, release_small_sides
 from ..session import checkpoint_root
 from ..operators.tables import append_table, ensure_table, fresh_database, replace_table
 from ..sources import csv_text as C
@@ -96,6 +96,7 @@ class ParsedObjects:
     def release(self) -> None:
         self.verdicts.unpersist()
         self._rows.unpersist()
+        release_small_sides()
 
 
 class _ParsedObject:
@@ -117,6 +118,7 @@ class _ParsedObject:
 
     def release(self) -> None:
         self._rows.unpersist()
+        release_small_sides()
 
 
 def load_latest(spark: SparkSession, objects: DataFrame, lines: DataFrame, table: str,
@@ -307,6 +309,7 @@ def quarantine_lines(spark: SparkSession, objects: DataFrame, lines: DataFrame,
     checkpoint_root(spark)
     listed = L.candidates(objects, bucket, list(prefixes)).where(L.is_live()).select("object_id")
     verdicts = line_verdicts(listed, lines).checkpoint(eager=True)
+    release_small_sides()
     append_table(verdicts.where(F.col("reason").isNotNull()), quarantine)
     append_table(verdicts.where(F.col("reason").isNull()).drop("reason"), accepted)
 
