@@ -47,6 +47,7 @@ def count_in_intervals(points: DataFrame, t: str, intervals: DataFrame, start: s
     f = prefix_counts(points, t, bounds, "_b")
     fs = f.select(F.col("_b").alias(start), F.col("below").alias("_fs"))
     fe = f.select(F.col("_b").alias(end), F.col("below").alias("_fe"))
-    res = join_small(join_small(intervals, fs, start, "left"), fe, end, "left")
+    # one row per distinct boundary on the right: as many as the intervals at most
+    res = intervals.join(fs, start, "left").join(fe, end, "left")
     cnt = F.greatest(F.coalesce(F.col("_fe"), F.lit(0)) - F.coalesce(F.col("_fs"), F.lit(0)), F.lit(0))
     return res.withColumn(out, cnt.cast("bigint")).drop("_fs", "_fe")

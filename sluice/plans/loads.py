@@ -58,7 +58,7 @@ def object_validity(objects: DataFrame, lines: DataFrame, columns=C.STUDENT_COLU
     headers, rows = C.headers_and_rows(lines, objects)
     v = C.validate_objects(headers, rows, columns)
     ids = objects.select("object_id").distinct()
-    out = join_small(ids, v, "object_id", "left")
+    out = ids.join(v, "object_id", "left")  # both sides: one row per object
     return out.select("object_id", F.coalesce("valid", F.lit(False)).alias("valid"),
                       F.when(F.col("valid").isNull(), F.lit("no_content")).otherwise(F.col("reason")).alias("reason"),
                       F.coalesce("data_lines", F.lit(0)).cast("bigint").alias("data_lines"))
@@ -83,7 +83,7 @@ class ParsedObjects:
         headers, rows = C.headers_and_rows(lines, objects)
         self._rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         v = C.validate_objects(headers, self._rows, columns)
-        out = join_small(objects.select("object_id").distinct(), v, "object_id", "left")
+        out = objects.select("object_id").distinct().join(v, "object_id", "left")  # one row per object each
         self.verdicts = out.select(
             "object_id", F.coalesce("valid", F.lit(False)).alias("valid"),
             F.when(F.col("valid").isNull(), F.lit("no_content")).otherwise(F.col("reason")).alias("reason"),
@@ -206,7 +206,7 @@ def load_all_once(spark: SparkSession, objects: DataFrame, lines: DataFrame, tab
     try:
         append_table(parsed.valid_rows().withColumnRenamed("object_id", "source_object_id")
                      .select(*[n for n, _ in C.STUDENT_COLUMNS], "source_object_id"), table)
-        bad = join_small(parsed.verdicts.where(~F.col("valid")), listed, "object_id", "inner")
+        bad = parsed.verdicts.where(~F.col("valid")).join(listed, "object_id", "inner")
         append_table(bad.select("object_id", "name", "reason"), rejects)
     finally:
         parsed.release()
@@ -223,9 +223,9 @@ def replay_daily(objects: DataFrame, lines: DataFrame, first_day: dt.date, last_
         .withColumn("run_at", F.to_timestamp(F.date_add("day", 1)))
     picks = choice_as_of(objects, days, "run_at", "day", bucket, prefix)
     per_version = picks.groupBy("object_id", "name").agg(F.count(F.lit(1)).alias("times_appended"))
-    chosen_objects = join_small(objects, per_version.select("object_id"), "object_id", "left_semi")
+    chosen_objects = objects.join(per_version.select("object_id"), "object_id", "left_semi")
     verdicts = object_validity(chosen_objects, lines, C.STUDENT_COLUMNS).where("valid")
-    out = join_small(per_version, verdicts.select("object_id", "data_lines"), "object_id", "inner")
+    out = per_version.join(verdicts.select("object_id", "data_lines"), "object_id", "inner")
     return out.select("object_id", "name", F.col("times_appended").cast("bigint"),
                       (F.col("data_lines") * F.col("times_appended")).cast("bigint").alias("rows_appended"))
 
@@ -265,7 +265,7 @@ def _merge_exports(spark: SparkSession, parsed: "ParsedObjects", exports: DataFr
     # cut the lineage to the table being replaced before overwriting it
     merged = merged.checkpoint(eager=True)
     replace_table(merged, table)
-    bad = join_small(verdicts.where(~F.col("valid")), exports, "object_id", "inner")
+    bad = verdicts.where(~F.col("valid")).join(exports, "object_id", "inner")
     append_table(bad.select("object_id", "name", "reason"), skipped)
 
 
@@ -376,7 +376,7 @@ def header_drift(objects: DataFrame, lines: DataFrame, bucket: str = BUCKET,
         arr = F.array(*[F.lit(c) for c in cols])
         cond = F.col("name").startswith(prefix)
         want = F.when(cond, arr) if want is None else want.when(cond, arr)
-    hdr = join_small(headers.select("object_id", F.col("names").alias("columns")), listed, "object_id", "inner")
+    hdr = headers.select("object_id", F.col("names").alias("columns")).join(listed, "object_id", "inner")
     hdr = hdr.withColumn("_want", want)
     same_set = F.array_sort(F.array_distinct("columns")) == F.array_sort(F.array_distinct("_want"))
     return hdr.select(

@@ -215,7 +215,8 @@ def validate_objects(headers: DataFrame, rows: DataFrame, columns=STUDENT_COLUMN
         F.bool_and("values_ok").alias("all_values_ok"),
     )
     hdr_ok = F.col("names") == expected_header(columns)
-    out = join_small(headers.select("object_id", hdr_ok.alias("header_ok")), agg, "object_id", "left")
+    # both sides hold one row per object
+    out = headers.select("object_id", hdr_ok.alias("header_ok")).join(agg, "object_id", "left")
     reason = (F.when(~F.col("header_ok"), "header")
               .when(~F.coalesce(F.col("counts_ok"), F.lit(True)), "field_count")
               .when(~F.coalesce(F.col("all_values_ok"), F.lit(True)), "bad_value"))
