@@ -249,6 +249,29 @@ def student_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_and_latest_survey(read_table(spark, data_dir, "student_habits"))
 
 
+def _sql_report_job(spark: SparkSession, data_dir: str, table: str, text: str, report: str,
+                    database: str | None) -> DataFrame:
+    """Run a report statement over a temp view of the input and insert it by position."""
+    from .loads import REPORT_SCHEMAS
+    db = _report_db(spark, database)
+    view = f"{table}_{db}"
+    read_table(spark, data_dir, table).createOrReplaceTempView(view)
+    ensure_table(spark, f"{db}.{report}", REPORT_SCHEMAS[report])
+    insert_select(report_sql(spark, text, view), f"{db}.{report}")
+    spark.catalog.dropTempView(view)
+    return spark.table(f"{db}.{report}")
+
+
+def student_avg_metrics_sql(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """The averages report in its SQL form, inserted into ``<db>.student_avg_metrics``."""
+    return _sql_report_job(spark, data_dir, "student_habits", STUDENT_AVERAGES_SQL, "student_avg_metrics", database)
+
+
+def top_3_salary_sql(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """The top-3 salary report in its SQL form, inserted into ``<db>.top_3_salary``."""
+    return _sql_report_job(spark, data_dir, "employees", TOP_3_SALARY_SQL, "top_3_salary", database)
+
+
 def salary_rank_within_dept(spark: SparkSession, data_dir: str) -> DataFrame:
     return salary_ranks(read_table(spark, data_dir, "employees"))
 

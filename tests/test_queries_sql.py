@@ -69,6 +69,8 @@ CASES = [
     ("run_wall_times", operations.run_wall_times_job, operations.RUN_WALL_TIMES_CHECK_SQL),
     ("scheduler_lag_by_dag", operations.scheduler_lag_by_dag_job, operations.SCHEDULER_LAG_BY_DAG_CHECK_SQL),
     ("student_progress", reports.student_progress, reports.STUDENT_PROGRESS_CHECK_SQL),
+    ("student_avg_metrics_sql", reports.student_avg_metrics_sql, reports.STUDENT_AVG_METRICS_CHECK_SQL),
+    ("top_3_salary_sql", reports.top_3_salary_sql, reports.TOP_3_SALARY_CHECK_SQL),
     ("host_failure_rates", operations.host_failure_rates_job, operations.HOST_FAILURE_RATES_CHECK_SQL),
     ("current_dept_payroll", reports.current_dept_payroll_job, reports.CURRENT_DEPT_PAYROLL_CHECK_SQL),
     ("retry_recovery_by_operator", operations.retry_recovery_by_operator_job,
