@@ -156,3 +156,11 @@ def test_report_sql_forms_equal_the_dataframe_forms(spark, db):
     assert Counter(tuple(r) for r in spark.table(f"{db}.student_avg_metrics").collect()) == \
         twice(reports.student_averages(students))
     assert Counter(tuple(r) for r in spark.table(f"{db}.top_3_salary").collect()) == twice(reports.top_salaries(employees))
+
+
+def test_command_line_writes_a_job_result(spark, sf0001):
+    from sluice.__main__ import main
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "summary")
+    main(["plans.reports.dept_salary_summary_job", sf0001, "--out", out])
+    assert spark.read.parquet(out).count() == spark.read.parquet(f"{sf0001}/employees.parquet") \
+        .select("dept").distinct().count()
