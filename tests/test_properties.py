@@ -35,3 +35,20 @@ def test_routing_keeps_every_request_once(spark, lists):
     assert sorted(r.request_id for r in out.collect()) == [i for i, _ in rows]
     empties = {i for i, v in rows if v is None or all(x is None for x in v)}
     assert {r.request_id for r in out.where(F.col("branch") == "empty").collect()} == empties
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=ROWS, parts=st.integers(1, 6))
+def test_numbering_and_tied_top_n_equal_their_windows(spark, rows, parts):
+    from pyspark.sql import Window
+
+    from sluice.operators import relational as R
+    df = spark.createDataFrame(rows, "user_id bigint, dept string, salary bigint")
+    order = [F.col("salary").desc_nulls_last(), F.col("user_id").asc_nulls_first()]
+    got = R.number_within_groups(df, ["dept"], order, "rn", partitions=parts)
+    want = df.withColumn("rn", F.row_number().over(Window.partitionBy("dept").orderBy(*order)))
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
+    ties = R.dense_top_n(df, ["dept"], "salary", 2, "r").select("user_id", "dept", "salary", "r")
+    wties = df.withColumn("r", F.dense_rank().over(Window.partitionBy("dept").orderBy(F.col("salary").desc_nulls_last()))) \
+        .where("r <= 2")
+    assert Counter(tuple(r) for r in ties.collect()) == Counter(tuple(r) for r in wties.collect())
