@@ -36,6 +36,11 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
     return database
 
 
+def database_or_fresh(spark: SparkSession, database: str | None, label: str) -> str:
+    """``database`` (created if missing), or a new database for this run."""
+    return ensure_database(spark, database) if database else fresh_database(spark, label)
+
+
 def fresh_database(spark: SparkSession, label: str) -> str:
     """A new database under the shared checkpoint folder, for one run."""
     name = f"{label}_{uuid.uuid4().hex[:10]}"

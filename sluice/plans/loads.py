@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from ..operators.joins import join_small, release_small_sides
 from ..session import checkpoint_root
-from ..operators.tables import append_table, ensure_table, fresh_database, replace_table
+from ..operators.tables import append_table, database_or_fresh, ensure_table, replace_table
 from ..sources import csv_text as C
 from ..sources import landing as L
 from ..sources.dataset import read_table
@@ -398,7 +398,7 @@ def load_latest_students(spark: SparkSession, data_dir: str, database: str | Non
 
     A refused load leaves the (created, possibly empty) table unchanged.
     """
-    db = database or fresh_database(spark, "landing")
+    db = database_or_fresh(spark, database, "landing")
     table = f"{db}.student_habits"
     objects, lines = _inputs(spark, data_dir)
     try:
@@ -409,7 +409,7 @@ def load_latest_students(spark: SparkSession, data_dir: str, database: str | Non
 
 
 def refresh_student_habits(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    db = database or fresh_database(spark, "landing")
+    db = database_or_fresh(spark, database, "landing")
     table = f"{db}.student_habits_performance"
     objects, lines = _inputs(spark, data_dir)
     try:
@@ -420,7 +420,7 @@ def refresh_student_habits(spark: SparkSession, data_dir: str, database: str | N
 
 
 def refresh_employees(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    db = database or fresh_database(spark, "landing")
+    db = database_or_fresh(spark, database, "landing")
     table = f"{db}.employees"
     objects, lines = _inputs(spark, data_dir)
     try:
@@ -432,7 +432,7 @@ def refresh_employees(spark: SparkSession, data_dir: str, database: str | None =
 
 def refresh_reports_twice(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Two daily refreshes over unchanged objects; the top-3 report afterwards."""
-    db = database or fresh_database(spark, "landing")
+    db = database_or_fresh(spark, database, "landing")
     objects, lines = _inputs(spark, data_dir)
     for _ in range(2):
         try:
@@ -443,7 +443,7 @@ def refresh_reports_twice(spark: SparkSession, data_dir: str, database: str | No
 
 
 def load_all_students_once(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    db = database or fresh_database(spark, "landing")
+    db = database_or_fresh(spark, database, "landing")
     objects, lines = _inputs(spark, data_dir)
     load_all_once(spark, objects, lines, f"{db}.students_backfill", f"{db}.students_backfill_rejects")
     return spark.table(f"{db}.students_backfill")
@@ -455,7 +455,7 @@ def replay_daily_latest_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_employee_exports(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    db = database or fresh_database(spark, "landing")
+    db = database_or_fresh(spark, database, "landing")
     objects, lines = _inputs(spark, data_dir)
     upsert_exports(spark, objects, lines, f"{db}.employees_merged", f"{db}.employee_exports_skipped")
     return spark.table(f"{db}.employees_merged").select(
@@ -463,7 +463,7 @@ def upsert_employee_exports(spark: SparkSession, data_dir: str, database: str |
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    db = database or fresh_database(spark, "landing")
+    db = database_or_fresh(spark, database, "landing")
     objects, lines = _inputs(spark, data_dir)
     quarantine_lines(spark, objects, lines, f"{db}.quarantine_lines", f"{db}.accepted_lines")
     return spark.table(f"{db}.quarantine_lines")

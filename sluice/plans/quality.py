@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators.relational import duplicate_rows
 from ..operators.routing import slice_interval
-from ..operators.tables import append_table, fresh_database
+from ..operators.tables import append_table, database_or_fresh
 from ..session import checkpoint_root
 from ..sources.dataset import read_table
 
@@ -71,7 +71,7 @@ def null_profile(df: DataFrame) -> DataFrame:
 # ------------------------------------------------ jobs over a data folder
 
 def student_habits_validation(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    db = database or fresh_database(spark, "quality")
+    db = database_or_fresh(spark, database, "quality")
     validate(spark, read_table(spark, data_dir, "student_habits"), f"{db}.student_habits_clean",
              f"{db}.student_habits_quarantine")
     return spark.table(f"{db}.student_habits_quarantine")

@@ -3,6 +3,7 @@
 import os
 import tempfile
 import time
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -164,3 +165,10 @@ def test_command_line_writes_a_job_result(spark, sf0001):
     main(["plans.reports.dept_salary_summary_job", sf0001, "--out", out])
     assert spark.read.parquet(out).count() == spark.read.parquet(f"{sf0001}/employees.parquet") \
         .select("dept").distinct().count()
+
+
+def test_jobs_create_a_named_database(spark, sf0001):
+    from sluice.plans import reports
+    name = f"employees_{uuid.uuid4().hex[:8]}"
+    assert reports.top_3_salary_job(spark, sf0001, database=name).count() > 0
+    assert spark.catalog.databaseExists(name)
