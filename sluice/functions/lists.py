@@ -34,11 +34,6 @@ def fixed_parity_list(parity: str, below: int) -> Column:
     return F.array(*[F.lit(i).cast("bigint") for i in range(start, below, 2)])
 
 
-def array_max_value(arr) -> Column:
-    """Greatest non-NULL element; NULL for a NULL, empty or all-NULL list."""
-    return F.array_max(_col(arr))
-
-
 def filter_parity_elements(arr, parity: str = "even") -> Column:
     """Structs (position, value) of the elements of one parity.
 

@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .joins import join_small
 
 LEVELS = 62  # block sizes 2^0 .. 2^61 microseconds cover any instant since 1970
 OPEN_END = (1 << 62) - 1
@@ -69,5 +68,5 @@ def stab_min(intervals: DataFrame, points: DataFrame, start: str, end: str, payl
     probes = (points.where(F.col(t).isNotNull())
               .select(point_key, F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))).alias("lvl"), tm.alias("_tm"))
               .select(point_key, "lvl", _shr(F.col("_tm"), F.col("lvl")).alias("blk")))
-    hits = join_small(probes, pieces, ["lvl", "blk"], "inner")
+    hits = probes.join(pieces, ["lvl", "blk"])
     return hits.groupBy(point_key).agg(F.min("_payload").alias(payload))

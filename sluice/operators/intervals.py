@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .joins import join_small
 
 
 def prefix_counts(points: DataFrame, t: str, boundaries: DataFrame, x: str) -> DataFrame:
@@ -32,7 +31,7 @@ def prefix_counts(points: DataFrame, t: str, boundaries: DataFrame, x: str) -> D
              .where(F.col("_kind") == 0).select(F.col("_day").alias("_xday"), "_whole"))
     # Rows of the boundary's own day that precede a boundary off midnight.
     partial_x = xs.where(F.col("_x") != F.col("_xday")).select("_x", F.col("_xday").alias("_pday"))
-    partial = (join_small(pts.withColumn("_pday", F.date_trunc("day", "_t")), partial_x, "_pday", "inner")
+    partial = (pts.withColumn("_pday", F.date_trunc("day", "_t")).join(partial_x, "_pday")
                .where(F.col("_t") < F.col("_x"))
                .groupBy("_x").agg(F.count(F.lit(1)).alias("_part")))
     return (xs.join(whole, "_xday", "left").join(partial, "_x", "left")

@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .joins import join_small
 
 
 def _cols(cs) -> list[Column]:
@@ -65,7 +64,7 @@ def dense_top_n(df: DataFrame, keys: Sequence[str], value: str, n: int = 3, rank
                               for i, c in enumerate(key_cols)})
     left = tag(df)
     right = tag(winners).select(*[f"_k{i}" for i in range(len(key_cols))], rank_col)
-    joined = join_small(left, right, [f"_k{i}" for i in range(len(key_cols))], "inner")
+    joined = left.join(right, [f"_k{i}" for i in range(len(key_cols))])
     return joined.drop(*[f"_k{i}" for i in range(len(key_cols))])
 
 
@@ -96,7 +95,7 @@ def number_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Col
     counts = tagged.groupBy("_pid", *gkeys).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
     w = Window.partitionBy(*gkeys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_before", F.coalesce(F.sum("_cnt").over(w), F.lit(0)))
-    joined = join_small(tagged, offsets.select("_pid", *gkeys, "_first", "_before"), ["_pid", *gkeys], "inner")
+    joined = tagged.join(offsets.select("_pid", *gkeys, "_first", "_before"), ["_pid", *gkeys])
     rn = (F.col("_pos") - F.col("_first") + F.col("_before") + 1).cast("int")
     return joined.withColumn(name, rn).drop("_pid", "_pos", "_first", "_before", *gkeys)
 
@@ -116,28 +115,6 @@ def newest_per_key(df: DataFrame, keys: Sequence[str], order: Column, cols: Sequ
     return out.select(*[F.col("_pick")[c].alias(c) for c in cols])
 
 
-def desc_key(c, nulls_lowest: bool = True) -> list[Column]:
-    """Struct fields that sort a column descending inside an ascending min.
-
-    With ``nulls_lowest`` a NULL loses to any value.
-    """
-    col = F.col(c) if isinstance(c, str) else c
-    return [col.isNull().alias(f"_{c}_null") if nulls_lowest else col.isNotNull().alias(f"_{c}_nn"),
-            (-col).alias(f"_{c}_neg")]
-
-
-def asc_key(c, nulls_lowest: bool = True) -> list[Column]:
-    """Struct fields that sort a column ascending (NULL first when lowest)."""
-    col = F.col(c) if isinstance(c, str) else c
-    return [col.isNotNull().alias(f"_{c}_nn") if nulls_lowest else col.isNull().alias(f"_{c}_null"),
-            col.alias(f"_{c}_v")]
-
-
-def max_value(df: DataFrame, col: str, alias: str = "max_value") -> DataFrame:
-    """Exactly one row: the column maximum (NULL when there is none)."""
-    return df.agg(F.max(col).alias(alias))
-
-
 def duplicate_rows(df: DataFrame, count_col: str = "copies") -> DataFrame:
     """Distinct rows that occur two or more times, with their counts.
 

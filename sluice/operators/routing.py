@@ -47,6 +47,11 @@ def run_branches(df: DataFrame, branches: dict[str, Callable[[DataFrame], DataFr
     return merge_branches(*[fn(parts[name]) for name, fn in branches.items()])
 
 
+def branch_value(values: dict[str, Column], label: str = "branch") -> Column:
+    """Each row's value for its own branch: branches that differ in one column need no split."""
+    return F.coalesce(*[F.when(F.col(label) == name, value) for name, value in values.items()])
+
+
 def filter_parity(df: DataFrame, col: str, parity: str = "even") -> DataFrame:
     """Rows whose value is even (or odd) by the non-negative remainder; NULL is neither."""
     want = 0 if parity == "even" else 1

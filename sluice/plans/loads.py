@@ -21,12 +21,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.joins import join_small, release_small_sides
 from ..session import checkpoint_root
 from ..operators.tables import append_table, database_or_fresh, ensure_table, replace_table
 from ..sources import csv_text as C
@@ -55,7 +53,7 @@ def object_validity(objects: DataFrame, lines: DataFrame, columns=C.STUDENT_COLU
     ``object_id, valid, reason, data_lines``; an object without any line
     is invalid with reason ``no_content``.
     """
-    headers, rows = C.headers_and_rows(lines, objects)
+    headers, rows = C.headers_and_rows(lines, objects, with_header=False)
     v = C.validate_objects(headers, rows, columns)
     ids = objects.select("object_id").distinct()
     out = ids.join(v, "object_id", "left")  # both sides: one row per object
@@ -66,59 +64,34 @@ def object_validity(objects: DataFrame, lines: DataFrame, columns=C.STUDENT_COLU
 
 def typed_object_rows(objects: DataFrame, lines: DataFrame, columns=C.STUDENT_COLUMNS) -> DataFrame:
     """``object_id, line_no`` and the typed columns of every data line."""
-    _, rows = C.headers_and_rows(lines, objects)
+    _, rows = C.headers_and_rows(lines, objects, with_header=False)
     return C.typed_rows(rows, columns)
 
 
-class ParsedObjects:
-    """Several objects' parsed lines, shared by their verdicts and their rows.
+class CheckedObjects:
+    """Several objects' verdicts, and the rows of the valid ones.
 
-    ``verdicts`` (``object_id, valid, reason, data_lines``, one row per
-    object, ``no_content`` for objects without lines) and ``typed`` are
-    both derived from one cached parse; call ``release`` after writing.
-    A lost cache block is recomputed from the lines.
+    The lines are read twice: once for ``verdicts`` (``object_id, valid,
+    reason, data_lines``, one stored row per object), and once for the rows
+    to write. Parsed rows are never stored in between.
     """
 
     def __init__(self, objects: DataFrame, lines: DataFrame, columns=C.STUDENT_COLUMNS):
-        headers, rows = C.headers_and_rows(lines, objects)
-        self._rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-        v = C.validate_objects(headers, self._rows, columns)
-        out = objects.select("object_id").distinct().join(v, "object_id", "left")  # one row per object each
-        self.verdicts = out.select(
-            "object_id", F.coalesce("valid", F.lit(False)).alias("valid"),
-            F.when(F.col("valid").isNull(), F.lit("no_content")).otherwise(F.col("reason")).alias("reason"),
-            F.coalesce("data_lines", F.lit(0)).cast("bigint").alias("data_lines")).persist()
-        self.typed = C.typed_rows(self._rows, columns)
+        checkpoint_root(objects.sparkSession)
+        self._lines, self._columns = lines, columns
+        self.verdicts = object_validity(objects, lines, columns).checkpoint()
 
     def valid_rows(self) -> DataFrame:
-        return join_small(self.typed, self.verdicts.where("valid").select("object_id"), "object_id", "left_semi")
-
-    def release(self) -> None:
-        self.verdicts.unpersist()
-        self._rows.unpersist()
-        release_small_sides()
-
-
-class _ParsedObject:
-    """One object's parsed lines, kept between the validity check and the write.
+        return typed_object_rows(self.verdicts.where("valid"), self._lines, self._columns)
 
-    The rows are cached (memory, then disk) so that validating the whole
-    object and writing it parse the lines once; a lost cache block is
-    recomputed from the lines.
-    """
-
-    def __init__(self, lines: DataFrame, object_id: int, columns):
-        body = lines.where(F.col("object_id") == F.lit(object_id))
-        headers, rows = C.headers_and_rows(body)
-        self._rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-        verdict = C.validate_objects(headers, self._rows, columns).first()
-        self.verdict = verdict.asDict() if verdict else {"object_id": object_id, "valid": False,
-                                                         "reason": "no_content", "data_lines": 0}
-        self.typed = C.typed_rows(self._rows, columns)
 
-    def release(self) -> None:
-        self._rows.unpersist()
-        release_small_sides()
+def checked_rows(lines: DataFrame, pick: dict, columns) -> tuple[DataFrame, dict]:
+    """The typed rows of one object and its verdict; raises ``LoadFailed`` if it is invalid."""
+    headers, rows = C.headers_and_rows(lines.where(F.col("object_id") == F.lit(pick["object_id"])), with_header=False)
+    found = C.validate_objects(headers, rows, columns).first()
+    if found is None or not found["valid"]:
+        raise LoadFailed(f"{pick['name']}: {found['reason'] if found else 'no_content'}")
+    return C.typed_rows(rows, columns, keep=()), found.asDict()
 
 
 def load_latest(spark: SparkSession, objects: DataFrame, lines: DataFrame, table: str,
@@ -131,14 +104,9 @@ def load_latest(spark: SparkSession, objects: DataFrame, lines: DataFrame, table
     """
     ensure_table(spark, table, schema_of(C.STUDENT_COLUMNS))
     pick = L.choose_newest(objects, bucket, prefix)
-    parsed = _ParsedObject(lines, pick["object_id"], C.STUDENT_COLUMNS)
-    try:
-        if not parsed.verdict["valid"]:
-            raise LoadFailed(f"{pick['name']}: {parsed.verdict['reason']}")
-        append_table(parsed.typed.drop("object_id", "line_no"), table)
-    finally:
-        parsed.release()
-    return {**pick, **parsed.verdict}
+    rows, verdict = checked_rows(lines, pick, C.STUDENT_COLUMNS)
+    append_table(rows, table)
+    return {**pick, **verdict}
 
 
 def live_version(objects: DataFrame, name: str, bucket: str = BUCKET) -> dict:
@@ -158,14 +126,9 @@ def refresh_table(spark: SparkSession, objects: DataFrame, lines: DataFrame, tab
     """
     ensure_table(spark, table, schema_of(columns))
     pick = live_version(objects, name, bucket)
-    parsed = _ParsedObject(lines, pick["object_id"], columns)
-    try:
-        if not parsed.verdict["valid"]:
-            raise LoadFailed(f"{name}: {parsed.verdict['reason']}")
-        replace_table(parsed.typed.drop("object_id", "line_no"), table)
-    finally:
-        parsed.release()
-    return {**pick, **parsed.verdict}
+    rows, verdict = checked_rows(lines, pick, columns)
+    replace_table(rows, table)
+    return {**pick, **verdict}
 
 
 REPORT_SCHEMAS = {
@@ -200,16 +163,25 @@ def refresh_reports(spark: SparkSession, objects: DataFrame, lines: DataFrame, d
 
 def load_all_once(spark: SparkSession, objects: DataFrame, lines: DataFrame, table: str, rejects: str,
                   bucket: str = BUCKET, prefix: str = STUDENT_PREFIX) -> None:
-    """Backfill every listed object once; invalid objects go to ``rejects``."""
+    """Backfill every listed object once; invalid objects go to ``rejects``.
+
+    Objects that an earlier run has loaded or rejected are left out.
+    """
     listed = L.list_objects(objects, bucket, prefix).select("object_id", "name")
-    parsed = ParsedObjects(listed, lines, C.STUDENT_COLUMNS)
-    try:
-        append_table(parsed.valid_rows().withColumnRenamed("object_id", "source_object_id")
-                     .select(*[n for n, _ in C.STUDENT_COLUMNS], "source_object_id"), table)
-        bad = parsed.verdicts.where(~F.col("valid")).join(listed, "object_id", "inner")
-        append_table(bad.select("object_id", "name", "reason"), rejects)
-    finally:
-        parsed.release()
+    listed = _not_recorded(_not_recorded(listed, table, "source_object_id"), rejects, "object_id")
+    checked = CheckedObjects(listed, lines, C.STUDENT_COLUMNS)
+    bad = checked.verdicts.where(~F.col("valid")).join(listed, "object_id").select("object_id", "name", "reason").checkpoint()
+    append_table(checked.valid_rows().withColumnRenamed("object_id", "source_object_id")
+                 .select(*[n for n, _ in C.STUDENT_COLUMNS], "source_object_id"), table)
+    append_table(bad, rejects)
+
+
+def _not_recorded(objects: DataFrame, table: str, column: str) -> DataFrame:
+    """The objects whose id is not yet in ``column`` of ``table``."""
+    spark = objects.sparkSession
+    if not spark.catalog.tableExists(table):
+        return objects
+    return objects.join(spark.table(table).select(F.col(column).alias("object_id")).distinct(), "object_id", "left_anti")
 
 
 def replay_daily(objects: DataFrame, lines: DataFrame, first_day: dt.date, last_day: dt.date,
@@ -238,21 +210,13 @@ def upsert_exports(spark: SparkSession, objects: DataFrame, lines: DataFrame, ta
     highest line wins; NULL user_ids are ignored. The table keeps the
     winning line's position so that a rerun with the same exports, or a
     later run with new ones, resolves against what is already stored.
-    Invalid exports are recorded in ``skipped``.
+    Invalid exports are recorded in ``skipped``, once.
     """
     exports = objects.where((F.col("bucket") == bucket) & F.col("name").startswith(prefix)
                             & L.is_live() & (F.col("size_bytes") > 0)).select("object_id", "name", "updated_at")
-    parsed = ParsedObjects(exports, lines, C.EMPLOYEE_COLUMNS)
-    try:
-        _merge_exports(spark, parsed, exports, table, skipped)
-    finally:
-        parsed.release()
-
-
-def _merge_exports(spark: SparkSession, parsed: "ParsedObjects", exports: DataFrame, table: str, skipped: str) -> None:
-    verdicts = parsed.verdicts
-    rows = parsed.valid_rows().where(F.col("user_id").isNotNull())
-    rows = join_small(rows, exports, "object_id", "inner").select(
+    checked = CheckedObjects(exports, lines, C.EMPLOYEE_COLUMNS)
+    rows = checked.valid_rows().where(F.col("user_id").isNotNull())
+    rows = rows.join(exports, "object_id").select(
         "user_id", "full_name", "dept", "salary", "hired_on", F.col("object_id").alias("source_object_id"),
         F.col("updated_at").alias("source_updated_at"), F.col("name").alias("source_name"),
         F.col("line_no").alias("source_line_no"))
@@ -261,12 +225,9 @@ def _merge_exports(spark: SparkSession, parsed: "ParsedObjects", exports: DataFr
     order = F.struct("source_updated_at", "source_name", "source_line_no")
     cols = rows.columns
     merged = rows.groupBy("user_id").agg(F.max_by(F.struct(*cols), order).alias("_w")).select("_w.*")
-    checkpoint_root(spark)
-    # cut the lineage to the table being replaced before overwriting it
-    merged = merged.checkpoint(eager=True)
-    replace_table(merged, table)
-    bad = verdicts.where(~F.col("valid")).join(exports, "object_id", "inner")
-    append_table(bad.select("object_id", "name", "reason"), skipped)
+    replace_table(merged, table)  # writes a new version, so the old one can be read meanwhile
+    bad = checked.verdicts.where(~F.col("valid")).join(exports, "object_id").select("object_id", "name", "reason")
+    append_table(_not_recorded(bad, skipped, "object_id").checkpoint(), skipped)
 
 
 # Column types by header name for line checks; other names are text.
@@ -309,7 +270,6 @@ def quarantine_lines(spark: SparkSession, objects: DataFrame, lines: DataFrame,
     checkpoint_root(spark)
     listed = L.candidates(objects, bucket, list(prefixes)).where(L.is_live()).select("object_id")
     verdicts = line_verdicts(listed, lines).checkpoint(eager=True)
-    release_small_sides()
     append_table(verdicts.where(F.col("reason").isNotNull()), quarantine)
     append_table(verdicts.where(F.col("reason").isNull()).drop("reason"), accepted)
 
@@ -370,13 +330,13 @@ def header_drift(objects: DataFrame, lines: DataFrame, bucket: str = BUCKET,
     """Each listed object's header against its prefix's expected columns."""
     expected = expected or EXPECTED_HEADERS
     listed = L.candidates(objects, bucket, list(expected)).where(L.is_live()).select("object_id", "name")
-    headers, _ = C.headers_and_rows(lines, listed)
+    headers = C.object_headers(C.object_lines(lines, listed))
     want = None
     for prefix, cols in expected.items():
         arr = F.array(*[F.lit(c) for c in cols])
         cond = F.col("name").startswith(prefix)
         want = F.when(cond, arr) if want is None else want.when(cond, arr)
-    hdr = headers.select("object_id", F.col("names").alias("columns")).join(listed, "object_id", "inner")
+    hdr = headers.select("object_id", F.transform("names", lambda x: F.coalesce(x, F.lit(""))).alias("columns")).join(listed, "object_id")
     hdr = hdr.withColumn("_want", want)
     same_set = F.array_sort(F.array_distinct("columns")) == F.array_sort(F.array_distinct("_want"))
     return hdr.select(
@@ -396,15 +356,12 @@ def _inputs(spark, d):
 def load_latest_students(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """One newest-file load into ``<db>.student_habits``; the table afterwards.
 
-    A refused load leaves the (created, possibly empty) table unchanged.
+    A refused load raises ``LoadFailed`` and leaves the table unchanged.
     """
     db = database_or_fresh(spark, database, "landing")
     table = f"{db}.student_habits"
     objects, lines = _inputs(spark, data_dir)
-    try:
-        load_latest(spark, objects, lines, table)
-    except LoadFailed:
-        pass
+    load_latest(spark, objects, lines, table)
     return spark.table(table)
 
 
@@ -412,10 +369,7 @@ def refresh_student_habits(spark: SparkSession, data_dir: str, database: str | N
     db = database_or_fresh(spark, database, "landing")
     table = f"{db}.student_habits_performance"
     objects, lines = _inputs(spark, data_dir)
-    try:
-        refresh_table(spark, objects, lines, table, STUDENT_FIXED_NAME, C.STUDENT_COLUMNS)
-    except LoadFailed:
-        pass
+    refresh_table(spark, objects, lines, table, STUDENT_FIXED_NAME, C.STUDENT_COLUMNS)
     return spark.table(table)
 
 
@@ -423,22 +377,14 @@ def refresh_employees(spark: SparkSession, data_dir: str, database: str | None =
     db = database_or_fresh(spark, database, "landing")
     table = f"{db}.employees"
     objects, lines = _inputs(spark, data_dir)
-    try:
-        refresh_table(spark, objects, lines, table, EMPLOYEE_FIXED_NAME, C.EMPLOYEE_COLUMNS)
-    except LoadFailed:
-        pass
+    refresh_table(spark, objects, lines, table, EMPLOYEE_FIXED_NAME, C.EMPLOYEE_COLUMNS)
     return spark.table(table)
 
 
-def refresh_reports_twice(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    """Two daily refreshes over unchanged objects; the top-3 report afterwards."""
+def refresh_reports_job(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """One daily refresh; the top-3 report afterwards. A refused load raises ``LoadFailed``."""
     db = database_or_fresh(spark, database, "landing")
-    objects, lines = _inputs(spark, data_dir)
-    for _ in range(2):
-        try:
-            refresh_reports(spark, objects, lines, db)
-        except LoadFailed:
-            pass
+    refresh_reports(spark, *_inputs(spark, data_dir), db)
     return spark.table(f"{db}.top_3_salary")
 
 

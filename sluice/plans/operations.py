@@ -103,7 +103,7 @@ def missing_daily_runs(runs: DataFrame, last_day: dt.date = dt.date(2025, 12, 31
     """
     day = F.to_date("logical_date")
     starts = (runs.where(F.col("run_type") == "scheduled").groupBy("dag_id")
-              .agg(F.min(day).alias("_first")))
+              .agg(F.min(day).alias("_first")).where(F.col("_first") <= F.lit(last_day)))
     calendar = starts.select("dag_id", F.explode(F.sequence("_first", F.lit(last_day))).alias("missing_day"))
     filled = (runs.where(F.col("run_type").isin("scheduled", "backfill"))
               .select("dag_id", day.alias("missing_day")).distinct())

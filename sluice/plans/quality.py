@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from ..operators.relational import duplicate_rows
 from ..operators.routing import slice_interval
 from ..operators.tables import append_table, database_or_fresh
-from ..session import checkpoint_root
 from ..sources.dataset import read_table
 
 
@@ -51,8 +50,7 @@ def with_failed_checks(habits: DataFrame, checks: list[tuple[str, Column]] | Non
 
 def validate(spark: SparkSession, habits: DataFrame, clean: str, quarantine: str) -> None:
     """Write passing rows to ``clean`` and failing rows (with reasons) to ``quarantine``."""
-    checkpoint_root(spark)
-    checked = with_failed_checks(habits).checkpoint(eager=True)
+    checked = with_failed_checks(habits)
     append_table(checked.where(F.size("failed_checks") == 0).drop("failed_checks"), clean)
     append_table(checked.where(F.size("failed_checks") > 0), quarantine)
 

@@ -27,7 +27,7 @@ AVERAGE_MEASURES = {
 
 HABIT_COLUMNS = ("study_hours_per_day", "attendance_percentage", "sleep_hours", "screen_hours", "exercise_days")
 
-# The two report statements, as a user would submit them to Spark SQL.
+# Reports as statements that a user would submit to Spark SQL.
 STUDENT_AVERAGES_SQL = """
 SELECT student_id,
        AVG(study_hours_per_day)   AS avg_study_hours_per_student,
@@ -37,13 +37,14 @@ FROM IDENTIFIER(:source)
 GROUP BY student_id
 """
 
-TOP_3_SALARY_SQL = """
-WITH ranked AS (
-  SELECT user_id, dept, salary,
-         row_number() OVER (PARTITION BY dept ORDER BY salary DESC NULLS LAST, user_id ASC) AS d_rnk
+HIRES_BY_YEAR_SQL = """
+WITH yearly AS (
+  SELECT year(hired_on) AS hire_year, count(*) AS hired, sum(salary) AS payroll, count(salary) AS salaried
   FROM IDENTIFIER(:source)
+  WHERE hired_on IS NOT NULL
+  GROUP BY year(hired_on)
 )
-SELECT * EXCEPT (d_rnk) FROM ranked WHERE d_rnk <= 3
+SELECT * EXCEPT (payroll, salaried), payroll / nullif(salaried, 0) AS mean_salary FROM yearly
 """
 
 
@@ -212,7 +213,7 @@ def report_sql(spark: SparkSession, text: str, source: str) -> DataFrame:
 
 
 def insert_reports_sql(spark: SparkSession, students: str, employees: str, database: str) -> None:
-    """The two daily reports in their SQL form, inserted by position.
+    """The two daily reports, inserted by position; the averages in their SQL form.
 
     The report tables are created when missing; existing rows stay.
     """
@@ -220,7 +221,7 @@ def insert_reports_sql(spark: SparkSession, students: str, employees: str, datab
     for name, schema in REPORT_SCHEMAS.items():
         ensure_table(spark, f"{database}.{name}", schema)
     insert_select(report_sql(spark, STUDENT_AVERAGES_SQL, students), f"{database}.student_avg_metrics")
-    insert_select(report_sql(spark, TOP_3_SALARY_SQL, employees), f"{database}.top_3_salary")
+    insert_select(top_salaries(spark.table(employees)), f"{database}.top_3_salary")
 
 
 # ------------------------------------------------ jobs over a data folder
@@ -267,9 +268,10 @@ def student_avg_metrics_sql(spark: SparkSession, data_dir: str, database: str |
     return _sql_report_job(spark, data_dir, "student_habits", STUDENT_AVERAGES_SQL, "student_avg_metrics", database)
 
 
-def top_3_salary_sql(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    """The top-3 salary report in its SQL form, inserted into ``<db>.top_3_salary``."""
-    return _sql_report_job(spark, data_dir, "employees", TOP_3_SALARY_SQL, "top_3_salary", database)
+def hires_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People hired and their mean salary, for each year of hire."""
+    read_table(spark, data_dir, "employees").createOrReplaceTempView("hires_by_year_source")
+    return report_sql(spark, HIRES_BY_YEAR_SQL, "hires_by_year_source")
 
 
 def salary_rank_within_dept(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -405,6 +407,11 @@ SELECT c.student_id, c.surveys, f.submitted_at AS first_at, l.submitted_at AS la
 FROM c JOIN f USING (student_id) JOIN l USING (student_id)
 """
 
+HIRES_BY_YEAR_CHECK_SQL = """
+SELECT CAST(year(hired_on) AS INTEGER) AS hire_year, count(*) AS hired, avg(salary) AS mean_salary
+FROM employees WHERE hired_on IS NOT NULL GROUP BY 1
+"""
+
 CURRENT_DEPT_PAYROLL_CHECK_SQL = """
 WITH c AS (""" + CURRENT_EMPLOYEE_ROWS_CHECK_SQL + """)
 SELECT dept, count(*) AS headcount, count(salary) AS salaried, CAST(sum(salary) AS BIGINT) AS payroll,

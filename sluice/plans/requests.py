@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.calendar import DEFAULT_ZONE, local_weekday
 from ..functions.draws import draw_int
 from ..functions.lists import filter_parity_elements, fixed_parity_list, parity_of, parity_range
-from ..operators.routing import keep_weekend, route, run_branches
+from ..operators.routing import keep_weekend, route, branch_value
 from ..sources.dataset import read_table
 
 SEED = 0
@@ -80,14 +80,8 @@ def route_and_merge(requests: DataFrame, lo: int = 0, hi: int = 20, seed=SEED) -
     labeled = route(base, [("empty", ~has_value), ("even", F.pmod("drawn", F.lit(2)) == 0)], "odd")
     empty_list = F.array().cast("array<bigint>")
 
-    def with_list(expr):
-        return lambda d: d.select("request_id", "branch", "drawn", expr.alias("parity_list"))
-
-    return run_branches(labeled, {
-        "empty": with_list(empty_list),
-        "even": with_list(parity_range("drawn", 0)),
-        "odd": with_list(parity_range("drawn", 1)),
-    })
+    return labeled.select("request_id", "branch", "drawn", branch_value({
+        "empty": empty_list, "even": parity_range("drawn", 0), "odd": parity_range("drawn", 1)}).alias("parity_list"))
 
 
 def apply_user_step(df: DataFrame, step: Callable[..., DataFrame], *args, **kwargs) -> DataFrame:

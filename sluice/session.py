@@ -7,7 +7,6 @@ back to a fresh temporary folder when that setting is missing.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -20,6 +19,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Remove checkpoint files that no result refers to any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Broadcast only what adaptive execution has measured to be small; the
     # planner's static estimates never decide a broadcast.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -110,7 +111,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder name under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def table_path(root: str, name: str) -> str:
-    return os.path.join(root, name) if "://" not in root else f"{root.rstrip('/')}/{name}"

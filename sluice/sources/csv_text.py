@@ -21,8 +21,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.joins import join_small, spread
-
 # One CSV field: a fully quoted field followed by a comma or the end, or
 # any run of non-comma text. The look-behind anchors each field at the
 # start of the line or right after a comma. Possessive quantifiers keep
@@ -146,28 +144,36 @@ def object_lines(lines: DataFrame, objects: DataFrame | None = None) -> DataFram
     df = lines
     if objects is not None:
         ids = objects.select("object_id").distinct()
-        df = join_small(df, ids, "object_id", "left_semi")
-    df = spread(df)
+        df = df.join(ids, "object_id", "left_semi")
     return df.select("object_id", "line_no", "line", clean_text("line").alias("text")).where(F.col("text") != "")
 
 
-def headers_and_rows(lines: DataFrame, objects: DataFrame | None = None,
-                     keep_line: bool = False) -> tuple[DataFrame, DataFrame]:
+def object_headers(cleaned: DataFrame) -> DataFrame:
+    """The header of each object, from its cleaned lines.
+
+    Found by a partial aggregation, so an object holding a large share of
+    all lines does not land in one task.
+    """
+    return (cleaned.groupBy("object_id")
+            .agg(F.min_by("text", "line_no").alias("header_text"), F.min("line_no").alias("header_line_no"))
+            .withColumn("header", split_fields("header_text"))
+            .withColumn("names", header_names("header")))
+
+
+def headers_and_rows(lines: DataFrame, objects: DataFrame | None = None, keep_line: bool = False,
+                     with_header: bool = True) -> tuple[DataFrame, DataFrame]:
     """Split cleaned lines into one header per object and the data rows.
 
     ``headers``: ``object_id, header_line_no, header_text, header`` (raw
     unquoted fields) and ``names`` (trimmed, lower-case).
     ``rows``: ``object_id, line_no, text, fields, n_fields`` for every data
-    line, joined with its object's ``header`` and ``names``.
-    The header is found with a partial aggregation, so an object holding a
-    large share of all lines does not land in one task.
+    line, joined with its object's ``header`` and ``names`` unless
+    ``with_header`` is false.
     """
     cleaned = object_lines(lines, objects)
-    headers = (cleaned.groupBy("object_id")
-               .agg(F.min_by("text", "line_no").alias("header_text"), F.min("line_no").alias("header_line_no"))
-               .withColumn("header", split_fields("header_text"))
-               .withColumn("names", header_names("header")))
-    joined = join_small(cleaned.drop("line") if not keep_line else cleaned, headers.select("object_id", "header_line_no", "header", "names"), "object_id", "inner")
+    headers = object_headers(cleaned)
+    joined = (cleaned if keep_line else cleaned.drop("line")).join(
+        headers.select("object_id", "header_line_no", *(["header", "names"] if with_header else [])), "object_id")
     rows = (joined.where(F.col("line_no") > F.col("header_line_no"))
             .withColumn("fields", split_fields("text"))
             .withColumn("n_fields", F.size("fields"))

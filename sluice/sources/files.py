@@ -63,9 +63,9 @@ def widen_integers(schema: T.StructType) -> T.StructType:
 
 
 def csv_reader(spark: SparkSession, sep: str = ","):
-    """CSV with one header row, doubled-quote escapes and strict parsing."""
+    """CSV with one header row, which must name the schema's columns, doubled-quote escapes and strict parsing."""
     return (spark.read.option("header", "true").option("sep", sep).option("quote", '"').option("escape", '"')
-            .option("mode", "FAILFAST"))
+            .option("mode", "FAILFAST").option("enforceSchema", "false"))
 
 
 def infer_schema(spark: SparkSession, paths, sep: str = ",") -> T.StructType:

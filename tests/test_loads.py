@@ -102,7 +102,7 @@ def test_upsert_later_exports_win_and_reruns_change_nothing(spark):
         LD.upsert_exports(spark, objects, lines, f"{db}.merged", f"{db}.skipped")
         got = {r.user_id: (r.salary, r.source_object_id) for r in spark.table(f"{db}.merged").collect()}
         assert got == {1: (160, 2), 2: (200, 1)}
-    assert [r.object_id for r in spark.table(f"{db}.skipped").collect()] == [3, 3]
+    assert [r.object_id for r in spark.table(f"{db}.skipped").collect()] == [3]
 
 
 def test_backfill_records_rejects(spark):

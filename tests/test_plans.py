@@ -4,7 +4,6 @@ aggregation happens before the shuffle and no Python runs per row."""
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from sluice.plans import landing, operations, quality, reports, requests
 from tests.conftest import data_root
@@ -53,20 +52,5 @@ def test_weekend_parity_has_no_shuffle(spark, data):
     assert "Exchange" not in _plan(requests.weekend_parity_lists_job(spark, data))
 
 
-def test_join_small_broadcasts_only_under_the_counted_bound(spark):
-    from sluice.operators.joins import join_small, release_small_sides
-    big = spark.range(0, 5000).withColumn("k", F.col("id") % 100)
-    small = spark.range(0, 100).withColumnRenamed("id", "k")
-    under = plan_text(join_small(big, small, "k", max_rows=100))
-    over = plan_text(join_small(big, small, "k", max_rows=10))
-    release_small_sides()
-    assert "BroadcastHashJoin" in under
-    assert "SortMergeJoin" in over and "BroadcastHashJoin" not in over  # static broadcasts are off
-
-
-def test_spread_leaves_split_inputs_alone(spark):
-    from sluice.operators.joins import spread
-    wide = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism * 2)
-    assert spread(wide) is wide
-    narrow = spark.range(0, 1000, numPartitions=1)
-    assert spread(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+def test_routing_reads_its_table_once(spark, data):
+    assert _plan(requests.route_and_merge_requests(spark, data)).count("Location: ") == 1
