@@ -32,8 +32,8 @@ from sluice.llm.common import documents
 
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-BATCH_CHARS = 1 << 21  # characters of text encoded together
-WORDS_KEPT = 300_000  # encodings kept for later batches of a task
+BATCH_CHARS = 1 << 20  # characters of text encoded together
+WORDS_KEPT = 200_000  # encodings kept for later batches of a task
 
 _LONG = 16  # characters that the suffix array sorts by; longer pieces are refused
 _BITS = 15  # for one character's number
@@ -295,14 +295,11 @@ def encoded(text: Column, pieces: Pieces) -> Column:
     def of_batch(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known: dict[str, bytes] = {}
         for batch in batches:
-            ids, restored = [], []
             for texts in _portions([text or "" for text in batch]):
                 if len(known) > WORDS_KEPT:
                     known.clear()
-                found = pieces.encode(texts, known)
-                ids += found
-                restored += [pieces.decode(i) == text for i, text in zip(found, texts)]
-            yield pd.DataFrame({"ids": ids, "restored": restored})
+                ids = pieces.encode(texts, known)
+                yield pd.DataFrame({"ids": ids, "restored": [pieces.decode(i) == text for i, text in zip(ids, texts)]})
     return of_batch(text)
 
 
