@@ -16,11 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
-def _cols(cs) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in cs]
-
-
 def group_averages(df: DataFrame, keys: Sequence[str], measures: dict[str, str]) -> DataFrame:
     """``GROUP BY keys`` with unrounded ``avg`` per measure.
 
@@ -122,3 +117,23 @@ def duplicate_rows(df: DataFrame, count_col: str = "copies") -> DataFrame:
     """
     cols = df.columns
     return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(count_col)).where(F.col(count_col) >= 2)
+
+
+def nearest_value(df: DataFrame, keys: Sequence[str], order: Sequence[str], stretch: Column, value: Column,
+                  name: str, following: bool = False) -> DataFrame:
+    """Add the nearest non-NULL ``value`` before each row of its group, or after it.
+
+    ``stretch`` cuts a group into runs of neighbouring rows, such as days. A
+    window looks within a stretch, and a table with one row per stretch
+    carries values on to the next, so no task holds a whole hot group.
+    """
+    rows = df.withColumn("_stretch", F.struct(*keys, stretch.alias("_of")))
+    direction = (lambda c: F.col(c).desc()) if following else F.col
+    within = Window.partitionBy("_stretch").orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
+    across = Window.partitionBy(*[F.col("_stretch")[k] for k in keys]).orderBy(direction("_stretch._of")).rowsBetween(
+        Window.unboundedPreceding, -1)
+    outermost = F.min_by if following else F.max_by
+    ends = rows.groupBy("_stretch").agg(outermost(value, F.when(value.isNotNull(), F.struct(*order))).alias("_end"))
+    carried = ends.select("_stretch", F.last("_end", ignorenulls=True).over(across).alias("_carried"))
+    found = rows.withColumn(name, F.last(value, ignorenulls=True).over(within)).join(carried, "_stretch")
+    return found.withColumn(name, F.coalesce(name, "_carried")).drop("_stretch", "_carried")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.calendar import DEFAULT_ZONE, is_local_weekend, local_weekday
 from ..functions.context import stamp_run
 from ..operators.intervals import count_in_intervals
+from ..operators.relational import nearest_value
 from ..sources.dataset import read_table
 from .reports import student_averages
 
@@ -208,6 +209,26 @@ def run_wall_times(runs: DataFrame) -> DataFrame:
     return per_run.select("dag_id", "run_id", "tasks", "tries", "first_start", "last_end", wall.alias("wall_seconds"))
 
 
+def workflow_failure_streaks(runs: DataFrame) -> DataFrame:
+    """Unbroken series of failed scheduled and backfill runs of every workflow.
+
+    A run failed if the latest try of any of its tasks did; unfinished runs
+    are left out. Failed runs belong together if the same success follows.
+    """
+    tasks = runs.where(F.col("run_type").isin("scheduled", "backfill")).groupBy(*INSTANCE).agg(
+        F.max_by("state", _latest_try_order()).alias("outcome"), F.min("logical_date").alias("date"))
+    by_run = tasks.groupBy("dag_id", "run_id").agg(
+        F.min("date").alias("date"), F.bool_or(F.col("outcome") == "failed").alias("failed"),
+        F.bool_or(F.col("outcome").isin("running", "up_for_retry")).alias("unfinished"))
+    finished = by_run.where(F.col("failed") | ~F.col("unfinished"))
+    success = F.when(~F.col("failed"), F.struct("date", "run_id"))
+    finished = nearest_value(finished, ["dag_id"], ["date", "run_id"], F.to_date("date"), success, "recovery", following=True)
+    return finished.where("failed").groupBy("dag_id", "recovery").agg(
+        F.min_by("run_id", F.struct("date", "run_id")).alias("first_run_id"), F.min("date").alias("first_failed"),
+        F.max("date").alias("last_failed"), F.count(F.lit(1)).alias("failed_runs")).select(
+        "dag_id", "first_run_id", "first_failed", "last_failed", "failed_runs", F.col("recovery.date").alias("recovered_on"))
+
+
 def scheduler_lag_by_dag(runs: DataFrame) -> DataFrame:
     """Delay from a scheduled run's interval end to its first task start, per workflow.
 
@@ -238,6 +259,10 @@ def run_wall_times_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_wall_times(_runs(spark, data_dir))
 
 
+def workflow_failure_streaks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workflow_failure_streaks(_runs(spark, data_dir))
+
+
 def scheduler_lag_by_dag_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return scheduler_lag_by_dag(_runs(spark, data_dir))
 
@@ -406,3 +431,18 @@ SELECT hostname, count(*) AS tries, count(*) FILTER (WHERE state = 'failed') AS
        (count(*) FILTER (WHERE state = 'failed') + count(*) FILTER (WHERE state = 'up_for_retry')) / count(*) AS failure_share
 FROM task_runs WHERE hostname IS NOT NULL GROUP BY hostname
 """
+
+WORKFLOW_FAILURE_STREAKS_CHECK_SQL = """
+WITH picked AS (SELECT * FROM task_runs WHERE run_type IN ('scheduled', 'backfill')),
+t AS (SELECT dag_id, run_id, state FROM picked
+      QUALIFY row_number() OVER (PARTITION BY dag_id, run_id, task_id ORDER BY try_number DESC, task_run_id DESC) = 1),
+s AS (SELECT dag_id, run_id, bool_or(state = 'failed') AS failed, bool_or(state IN ('running', 'up_for_retry')) AS unfinished
+      FROM t GROUP BY dag_id, run_id),
+r AS (SELECT s.*, d.date FROM s JOIN (SELECT dag_id, run_id, min(logical_date) AS date FROM picked GROUP BY dag_id, run_id) d
+      USING (dag_id, run_id) WHERE failed OR NOT unfinished),
+g AS (SELECT *, count(*) FILTER (NOT failed) OVER (PARTITION BY dag_id ORDER BY date, run_id) AS streak FROM r)
+SELECT f.dag_id, arg_min(f.run_id, (f.date, f.run_id)) AS first_run_id, min(f.date) AS first_failed, max(f.date) AS last_failed,
+       count(*) AS failed_runs,
+       (SELECT min(n.date) FROM g n WHERE n.dag_id = f.dag_id AND NOT n.failed AND n.streak = f.streak + 1) AS recovered_on
+FROM g f WHERE f.failed GROUP BY f.dag_id, f.streak
+"""

@@ -4,6 +4,8 @@ Range validation splits rows into a clean table and a quarantine table
 that carries the names of the failed checks; the null profile and the
 duplicate report describe the table; the interval slice keeps the rows
 of one run's data interval (a filter that reaches the Parquet scan).
+Cleaning unifies ids and categories and drops impossible measures instead of
+whole rows.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..operators.relational import duplicate_rows
 from ..operators.routing import slice_interval
-from ..operators.tables import append_table, database_or_fresh
+from ..operators.tables import append_table, database_or_fresh, replace_table
 from ..sources.dataset import read_table
 
 
@@ -66,8 +68,34 @@ def null_profile(df: DataFrame) -> DataFrame:
     return out.withColumn("null_share", (F.col("null_count") / F.col("total_rows")).cast("double"))
 
 
+def cleaned_habits(habits: DataFrame) -> DataFrame:
+    """Student rows with unified ids and categories, each distinct row once.
+
+    Ids are trimmed and upper-cased, categories get one spelling, and measures
+    outside their range become NULL. Cleaning the result again changes nothing.
+    """
+    def category(c: str, spellings: dict[str, str]) -> Column:
+        given, out = F.lower(F.trim(c)), F.lit(None).cast("string")
+        for text, spelling in spellings.items():
+            out = F.when(given == text, spelling).otherwise(out)
+        return out
+
+    measures = {c: F.when(F.col(c).between(low, high), F.col(c)) for _, c, low, high in RANGE_CHECKS}
+    return habits.withColumns({
+        "student_id": F.nullif(F.upper(F.trim("student_id")), F.lit("")),
+        "part_time_job": category("part_time_job", {"yes": "Yes", "y": "Yes", "no": "No", "n": "No"}),
+        "diet_quality": category("diet_quality", {"poor": "Poor", "fair": "Fair", "good": "Good"}), **measures}).distinct()
+
+
 # ------------------------------------------------ jobs over a data folder
 
+def clean_student_habits(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Replace ``<db>.clean_student_habits`` with the cleaned rows; return that table."""
+    table = f"{database_or_fresh(spark, database, 'quality')}.clean_student_habits"
+    replace_table(cleaned_habits(read_table(spark, data_dir, "student_habits")), table)
+    return spark.table(table)
+
+
 def student_habits_validation(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     db = database_or_fresh(spark, database, "quality")
     validate(spark, read_table(spark, data_dir, "student_habits"), f"{db}.student_habits_clean",
@@ -124,3 +152,17 @@ INTERVAL_SLICE_HABITS_CHECK_SQL = """
 SELECT * FROM student_habits
 WHERE submitted_at >= TIMESTAMPTZ '2025-09-20 00:00:00+00' AND submitted_at < TIMESTAMPTZ '2025-09-21 00:00:00+00'
 """
+
+CLEAN_STUDENT_HABITS_CHECK_SQL = """
+SELECT DISTINCT nullif(upper(trim(student_id)), '') AS student_id,
+       CASE WHEN study_hours_per_day BETWEEN 0 AND 24 THEN study_hours_per_day END AS study_hours_per_day,
+       CASE WHEN attendance_percentage BETWEEN 0 AND 100 THEN attendance_percentage END AS attendance_percentage,
+       CASE WHEN sleep_hours BETWEEN 0 AND 24 THEN sleep_hours END AS sleep_hours,
+       CASE WHEN screen_hours BETWEEN 0 AND 24 THEN screen_hours END AS screen_hours,
+       CASE WHEN lower(trim(part_time_job)) IN ('yes', 'y') THEN 'Yes'
+            WHEN lower(trim(part_time_job)) IN ('no', 'n') THEN 'No' END AS part_time_job,
+       CASE WHEN exercise_days BETWEEN 0 AND 7 THEN exercise_days END AS exercise_days,
+       CASE lower(trim(diet_quality)) WHEN 'poor' THEN 'Poor' WHEN 'fair' THEN 'Fair' WHEN 'good' THEN 'Good' END AS diet_quality,
+       CASE WHEN exam_score BETWEEN 0 AND 100 THEN exam_score END AS exam_score, submitted_at, notes
+FROM student_habits
+"""

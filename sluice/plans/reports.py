@@ -12,11 +12,14 @@ departments, and NULL keys form one group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import relational as R
-from ..operators.tables import append_table, database_or_fresh, ensure_table, insert_select, run_sql
+from ..operators.tables import append_table, database_or_fresh, ensure_table, insert_select, replace_table, run_sql
 from ..sources.dataset import read_table
 
 AVERAGE_MEASURES = {
@@ -47,6 +50,24 @@ WITH yearly AS (
 SELECT * EXCEPT (payroll, salaried), payroll / nullif(salaried, 0) AS mean_salary FROM yearly
 """
 
+# Employees paid more than three times their department's median salary, or less than a third of it.
+# Salaries are counted before they are put in order, so a large department costs one row per distinct salary.
+SALARY_OUTLIERS_SQL = """
+WITH counted AS (
+  SELECT dept, salary, count(*) AS people FROM IDENTIFIER(:source) WHERE salary IS NOT NULL GROUP BY dept, salary
+), placed AS (
+  SELECT dept, salary, sum(people) OVER (PARTITION BY dept ORDER BY salary) AS upto, sum(people) OVER (PARTITION BY dept) AS everyone
+  FROM counted
+), medians AS (
+  SELECT dept AS of_dept, (CAST(min(salary) FILTER (WHERE 2 * upto >= everyone) AS DOUBLE)
+                           + min(salary) FILTER (WHERE 2 * upto > everyone)) / 2 AS dept_median
+  FROM placed GROUP BY dept
+)
+SELECT user_id, full_name, dept, salary, dept_median
+FROM IDENTIFIER(:source) JOIN medians ON dept <=> of_dept
+WHERE salary > 3 * dept_median OR 3 * salary < dept_median
+"""
+
 
 # ------------------------------------------------------------- students
 
@@ -55,6 +76,29 @@ def student_averages(habits: DataFrame) -> DataFrame:
     return R.group_averages(habits, ["student_id"], AVERAGE_MEASURES)
 
 
+def daily_averages(habits: DataFrame) -> DataFrame:
+    """Answers, students and unrounded means of every UTC day with answers."""
+    return habits.where(F.col("submitted_at").isNotNull()).groupBy(F.to_date("submitted_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("answers"), F.count_distinct("student_id").alias("students"),
+        F.avg("study_hours_per_day").alias("avg_study_hours"), F.avg("attendance_percentage").alias("avg_attendance"),
+        F.avg("sleep_hours").alias("avg_sleep_hours"))
+
+
+def refresh_daily_report(habits: DataFrame, table: str, first_day: dt.date | None = None, end_day: dt.date | None = None) -> None:
+    """Compute the days from ``first_day`` up to ``end_day`` (exclusive) anew and replace them in ``table``.
+
+    Other days stay as they are, so a run can be repeated, also for answers
+    that arrived late. Without bounds all days are replaced.
+    """
+    def covered(value: str) -> Column:
+        start = F.lit(True) if first_day is None else F.col(value) >= F.lit(first_day)
+        return start if end_day is None else start & (F.col(value) < F.lit(end_day))
+
+    spark, report = habits.sparkSession, daily_averages(habits.where(covered("submitted_at")))
+    ensure_table(spark, table, report.schema)
+    replace_table(spark.table(table).where(~covered("day")).unionByName(report), table)
+
+
 def latest_habit_rows(habits: DataFrame) -> DataFrame:
     """Most recent survey row of every non-NULL student_id.
 
@@ -157,7 +201,7 @@ def dept_salary_summary(employees: DataFrame) -> DataFrame:
     )
 
 
-def _current_order() -> "F.Column":
+def current_row_order() -> Column:
     # latest updated_at; then greatest salary, smallest dept, smallest
     # full_name, latest hired_on -- a NULL is the lowest value each time.
     return F.struct(
@@ -172,7 +216,7 @@ def _current_order() -> "F.Column":
 def current_employee_rows(employees: DataFrame) -> DataFrame:
     """The row an upsert keyed by user_id would leave: the latest one."""
     cols = ["user_id", "full_name", "dept", "salary", "hired_on", "updated_at"]
-    return R.newest_per_key(employees, ["user_id"], _current_order(), cols)
+    return R.newest_per_key(employees, ["user_id"], current_row_order(), cols)
 
 
 def current_dept_payroll(employees: DataFrame) -> DataFrame:
@@ -268,6 +312,26 @@ def student_avg_metrics_sql(spark: SparkSession, data_dir: str, database: str |
     return _sql_report_job(spark, data_dir, "student_habits", STUDENT_AVERAGES_SQL, "student_avg_metrics", database)
 
 
+def salary_outlier_report(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Append employees paid far outside their department's usual salary to ``<db>.salary_outliers``."""
+    table, view = f"{_report_db(spark, database)}.salary_outliers", "salary_outliers_source"
+    read_table(spark, data_dir, "employees").createOrReplaceTempView(view)
+    found = report_sql(spark, SALARY_OUTLIERS_SQL, view)
+    ensure_table(spark, table, found.schema)
+    insert_select(found, table)
+    return spark.table(table)
+
+
+def daily_habit_report(spark: SparkSession, data_dir: str, database: str | None = None,
+                       late_days: Sequence[dt.date] = (dt.date(2025, 10, 1),)) -> DataFrame:
+    """Build ``<db>.daily_habits`` over all days, then once more for days with late answers."""
+    habits, table = read_table(spark, data_dir, "student_habits"), f"{_report_db(spark, database)}.daily_habits"
+    refresh_daily_report(habits, table)
+    for day in late_days:
+        refresh_daily_report(habits, table, day, day + dt.timedelta(days=1))
+    return spark.table(table)
+
+
 def hires_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """People hired and their mean salary, for each year of hire."""
     read_table(spark, data_dir, "employees").createOrReplaceTempView("hires_by_year_source")
@@ -418,3 +482,16 @@ SELECT dept, count(*) AS headcount, count(salary) AS salaried, CAST(sum(salary)
        avg(salary) AS avg_salary
 FROM c GROUP BY dept
 """
+
+SALARY_OUTLIERS_CHECK_SQL = """
+SELECT user_id, full_name, dept, salary, dept_median FROM (
+  SELECT *, CAST(median(salary) OVER (PARTITION BY dept) AS DOUBLE) AS dept_median FROM employees)
+WHERE salary > 3 * dept_median OR 3 * salary < dept_median
+"""
+
+DAILY_HABITS_CHECK_SQL = """
+SELECT CAST(submitted_at AS DATE) AS day, count(*) AS answers, count(DISTINCT student_id) AS students,
+       avg(study_hours_per_day) AS avg_study_hours, avg(attendance_percentage) AS avg_attendance,
+       avg(sleep_hours) AS avg_sleep_hours
+FROM student_habits WHERE submitted_at IS NOT NULL GROUP BY 1
+"""

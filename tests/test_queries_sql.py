@@ -8,7 +8,7 @@ import pytest
 from tests.compare import assert_same
 from tests.conftest import data_root
 from sluice.operators.tables import fresh_database
-from sluice.plans import landing, loads, operations, quality, reports, requests
+from sluice.plans import history, landing, loads, operations, quality, reports, requests
 
 
 
@@ -90,6 +90,12 @@ CASES = [
     ("current_dept_payroll", reports.current_dept_payroll_job, reports.CURRENT_DEPT_PAYROLL_CHECK_SQL),
     ("retry_recovery_by_operator", operations.retry_recovery_by_operator_job,
      operations.RETRY_RECOVERY_BY_OPERATOR_CHECK_SQL),
+    ("employee_history", history.employee_history_job, history.EMPLOYEE_HISTORY_CHECK_SQL),
+    ("employee_refresh_changes", history.employee_refresh_changes, history.EMPLOYEE_REFRESH_CHANGES_CHECK_SQL),
+    ("workflow_failure_streaks", operations.workflow_failure_streaks_job, operations.WORKFLOW_FAILURE_STREAKS_CHECK_SQL),
+    ("clean_student_habits", quality.clean_student_habits, quality.CLEAN_STUDENT_HABITS_CHECK_SQL),
+    ("daily_habit_report", reports.daily_habit_report, reports.DAILY_HABITS_CHECK_SQL),
+    ("salary_outlier_report", reports.salary_outlier_report, reports.SALARY_OUTLIERS_CHECK_SQL),
 ]
 
 SCALES = ["sf0.001", "odd"]
