@@ -9,9 +9,11 @@ alternative that loads every new file exactly once.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators.tables import append_table, table_exists
+from ..sources import landing as L
 from ..sources.files import escape_glob, latest_file, read_csv
 
 
@@ -28,3 +30,16 @@ def load_latest_file(spark: SparkSession, root: str, prefix: str, table: str) ->
     df.write.format("noop").mode("overwrite").save()  # strict parse of every column before writing
     append_table(df, table)
     return path
+
+
+def mark_newest(files: DataFrame, bucket: str, prefix: str) -> DataFrame:
+    """Add ``newest``: whether the newest-file load of ``bucket`` and ``prefix`` would choose the file.
+
+    ``files`` has ``object_id``, ``bucket``, ``name``, ``size_bytes`` and
+    ``modified_at``. Of equally new files the smallest name, then the smallest
+    id is chosen.
+    """
+    order = F.struct((-F.unix_micros("modified_at")).alias("age"), "name", "object_id")
+    candidates = files.where((F.col("bucket") == bucket) & L.under_prefix(prefix) & L.is_loadable())
+    chosen = candidates.agg(F.min_by("object_id", order)).first()[0]
+    return files.withColumn("newest", F.lit(False) if chosen is None else F.col("object_id") == chosen)

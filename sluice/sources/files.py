@@ -9,8 +9,12 @@ relative to the root, so ``students/`` lists nested folders too.
 
 from __future__ import annotations
 
+import os
 import re
+from collections.abc import Iterator
+from urllib.parse import urlparse
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,6 +41,32 @@ def list_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     return df.select("name", "path", "modificationTime", "length")
 
 
+def mounted_path(folder: str) -> str:
+    """The local path of a folder that is mounted on all machines."""
+    place = urlparse(folder)
+    if place.scheme not in ("", "file"):
+        raise ValueError(f"{folder} is not a mounted folder")
+    return place.path
+
+
+def list_mounted_files(spark: SparkSession, root: str) -> DataFrame:
+    """``path, length, modificationTime`` of all files in the folders of a mounted ``root``.
+
+    Unlike Spark's file sources this includes empty files and names that start
+    with ``_`` or ``.``. Folders are listed side by side.
+    """
+    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for folder in batch["folder"]:
+                paths = [os.path.join(parent, name) for parent, _, names in os.walk(folder) for name in names]
+                found = [(path, status.st_size, status.st_mtime_ns // 1_000_000) for path in paths for status in [os.stat(path)]]
+                yield pd.DataFrame(found, columns=["path", "length", "modified"])
+
+    folders = [(entry.path,) for entry in os.scandir(mounted_path(root)) if entry.is_dir()]
+    listed = spark.createDataFrame(folders, "folder string").mapInPandas(walk, "path string, length long, modified long")
+    return listed.select("path", "length", F.timestamp_millis("modified").alias("modificationTime"))
+
+
 def escape_glob(path: str) -> str:
     """Escape glob characters so a chosen file name is read literally."""
     return _GLOB.sub(r"\\\1", path)

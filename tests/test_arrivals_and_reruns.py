@@ -13,8 +13,9 @@ from pyspark.sql import types as T
 from sluice.operators.tables import fresh_database
 from sluice.plans import loads as LD
 from sluice.plans import operations, reports
+from sluice.plans.files import mark_newest
 from sluice.session import scratch_path
-from sluice.sources.files import read_csv
+from sluice.sources.files import list_mounted_files, read_csv
 from sluice.streaming.files import ingest_new_files
 from sluice.streaming.sources import read_deliveries
 from tests.test_loads import EMPLOYEE_HEADER, STUDENT_HEADER, landing, student_line
@@ -126,3 +127,22 @@ def test_hires_by_year(spark):
     spark.createDataFrame(people, "user_id long, salary long, hired_on date").createOrReplaceTempView("hires_test")
     found = reports.report_sql(spark, reports.HIRES_BY_YEAR_SQL, "hires_test").collect()
     assert sorted(tuple(r) for r in found) == [(2020, 2, 200.0), (2021, 1, None)]
+
+
+def test_listing_mounted_files_and_the_newest_choice(spark):
+    root = local(scratch_path(spark, "mounted"))
+    sizes = {"a/1": 3, "a/_2": 0, "b/c/.3": 5}
+    for name, size in sizes.items():
+        os.makedirs(os.path.dirname(f"{root}/{name}"), exist_ok=True)
+        with open(f"{root}/{name}", "wb") as out:
+            out.truncate(size)
+        os.utime(f"{root}/{name}", ns=(1_700_000_000_123_999_999,) * 2)
+    found = list_mounted_files(spark, root).collect()
+    assert {r.path.removeprefix(f"{root}/"): r.length for r in found} == sizes
+    assert {r.modificationTime.microsecond for r in found} == {123000}
+    t = dt.datetime(2025, 9, 20)
+    files = [(1, "z", "in/b", 1, t), (2, "z", "in/a", 1, t), (3, "z", "in/a", 1, t), (4, "z", "in/_x", 1, t + dt.timedelta(1)),
+             (5, "z", "in/c", 0, t + dt.timedelta(1)), (6, "y", "in/c", 1, t + dt.timedelta(1)), (7, "z", "in/c", 1, t - dt.timedelta(1))]
+    files = spark.createDataFrame(files, "object_id long, bucket string, name string, size_bytes long, modified_at timestamp")
+    assert [r.object_id for r in mark_newest(files, "z", "in/").where("newest").collect()] == [2]
+    assert mark_newest(files, "z", "out/").where("newest").count() == 0
