@@ -26,6 +26,20 @@ def group_averages(df: DataFrame, keys: Sequence[str], measures: dict[str, str])
     return df.groupBy(*keys).agg(*[F.avg(src).cast("double").alias(out) for out, src in measures.items()])
 
 
+def group_medians(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """``keys`` and the exact median of ``value``, for groups that have one.
+
+    Equal values are counted first, so a group costs one row per distinct
+    value, and these are sorted on disk rather than kept in a buffer.
+    """
+    group = Window.partitionBy(*keys)
+    placed = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_rows")).select(
+        *keys, value, F.sum("_rows").over(group.orderBy(value)).alias("_upto"), F.sum("_rows").over(group).alias("_all"))
+    low = F.min(F.when(2 * F.col("_upto") >= F.col("_all"), F.col(value))).cast("double")
+    high = F.min(F.when(2 * F.col("_upto") > F.col("_all"), F.col(value))).cast("double")
+    return placed.groupBy(*keys).agg(((low + high) / 2).alias(name))
+
+
 def top_n_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int = 3,
                     rank_col: str = "_rn", keep_rank: bool = False) -> DataFrame:
     """At most ``n`` rows per group by ``row_number`` over ``order``.

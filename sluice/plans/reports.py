@@ -190,15 +190,16 @@ def top_distinct_salaries(employees: DataFrame, n: int = 3) -> DataFrame:
 
 def dept_salary_summary(employees: DataFrame) -> DataFrame:
     """Headcount and salary statistics per dept (exact continuous median)."""
-    return employees.groupBy("dept").agg(
+    medians = R.group_medians(employees, ["dept"], "salary", "median_salary").withColumnRenamed("dept", "of_dept")
+    summary = employees.groupBy("dept").agg(
         F.count(F.lit(1)).alias("rows_total"),
         F.countDistinct("user_id").alias("employees"),
         F.count("salary").alias("salaried"),
         F.avg("salary").cast("double").alias("avg_salary"),
         F.min("salary").alias("min_salary"),
         F.max("salary").alias("max_salary"),
-        F.median("salary").cast("double").alias("median_salary"),
     )
+    return summary.join(medians, F.col("dept").eqNullSafe(F.col("of_dept")), "left").drop("of_dept")
 
 
 def current_row_order() -> Column:
