@@ -265,11 +265,10 @@ def quarantine_lines(spark: SparkSession, objects: DataFrame, lines: DataFrame,
                      bucket: str = BUCKET, prefixes=(STUDENT_PREFIX, EMPLOYEE_PREFIX)) -> None:
     """Write bad lines with reasons to ``quarantine`` and good lines to ``accepted``.
 
-    The verdicts are checkpointed once so both writes see the same rows.
+    The lines are judged once for each table, which costs less than storing them in between.
     """
-    checkpoint_root(spark)
     listed = L.candidates(objects, bucket, list(prefixes)).where(L.is_live()).select("object_id")
-    verdicts = line_verdicts(listed, lines).checkpoint(eager=True)
+    verdicts = line_verdicts(listed, lines)
     append_table(verdicts.where(F.col("reason").isNotNull()), quarantine)
     append_table(verdicts.where(F.col("reason").isNull()).drop("reason"), accepted)
 
