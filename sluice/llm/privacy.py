@@ -40,9 +40,13 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
 WORD = r"\p{L}[\p{L}\p{N}]*+"
 NEAR = 60  # code points on either side of a mention
+BESIDE = NEAR // 5 + 1  # stretches that can reach into them, as the shortest span has five
+BLOCK = 1024  # code points; at least NEAR
 MIN_CONTEXTS = 3  # different surroundings in which a word must have stood beside an entity
 GENERAL_AT, REMOVED_AT = 0.95, 0.99
 
+_NEAR_TYPE = "array<struct<entity:string,context:bigint,words:array<struct<start:int,end:int,word:string>>>>"
+
 
 def personal_data(text: Column) -> Column:
     """The spans of addresses and numbers in one text."""
@@ -56,21 +60,54 @@ def personal_data(text: Column) -> Column:
     return F.concat(emails, ips, cards, phones)
 
 
+def _placed(found: Column) -> Column:
+    """The spans in order, the stretches of text that they cover, and each span's place among the stretches."""
+    def placed(v: Column) -> Column:
+        opens = lambda i: v["spans"][i]["start"] >= v["reach"][i]
+        place = spans.running(F.size(v["spans"]), lambda last, i: last + F.when(opens(i), 1).otherwise(0))
+        first = F.filter(F.sequence(F.lit(0), F.size(v["spans"]) - 1), opens)
+        stretches = let(first, lambda a: F.transform(a, lambda i, k: F.struct(
+            v["spans"][i]["start"].alias("start"),
+            v["reach"][F.coalesce(F.get(a, k + 1), F.size(v["spans"]))].alias("end"))))
+        return F.struct(v["spans"].alias("spans"), stretches.alias("stretches"), place.alias("place"))
+
+    return let(F.sort_array(found), lambda ordered: let(
+        F.struct(ordered.alias("spans"), spans.reach(ordered).alias("reach")), placed))
+
+
 def _near(text: Column, found: Column) -> Column:
-    """For each span its value, a hash of its surroundings, and the words there with their places."""
-    def words(start: Column, end: Column) -> Column:
-        cut = F.substring(text, start + 1, end - start)
-        whole = lambda s: ((s["start"] > 0) | (start == 0)) & ((s["end"] < end - start) | (end == F.length(text)))
-        return F.transform(F.filter(spans.find(cut, WORD), whole), lambda s: F.struct(
-            (s["start"] + start).alias("start"), (s["end"] + start).alias("end"), F.lower(s["value"]).alias("word")))
-
-    def around(s: Column) -> Column:
-        first, last = F.greatest(s["start"] - NEAR, F.lit(0)), F.least(s["end"] + NEAR, F.length(text))
-        clear = lambda w: ~F.exists(found, lambda other: (other["start"] < w["end"]) & (w["start"] < other["end"]))
-        return F.struct(s["value"].alias("entity"), F.xxhash64(F.substring(text, first + 1, last - first)).alias("context"),
-                        F.filter(F.concat(words(first, s["start"]), words(s["end"], last)), clear).alias("words"))
-
-    return F.transform(found, around)
+    """For each span its value, a hash of its surroundings, and the words there with their places.
+
+    The text is cut into blocks and the spans are sorted, so that each looks at
+    its neighbourhood only, however long the text is.
+    """
+    def near_all(t: Column) -> Column:
+        def cut(start: Column, end: Column) -> Column:
+            block = F.floor(start / BLOCK).cast("int")
+            both = F.concat(F.get(t["blocks"], block), F.coalesce(F.get(t["blocks"], block + 1), F.lit("")))
+            return F.when(start < end, F.substring(both, start % BLOCK + 1, end - start)).otherwise("")
+
+        def words(part: Column, start: Column, end: Column) -> Column:
+            whole = lambda s: ((s["start"] > 0) | (start == 0)) & ((s["end"] < end - start) | (end == t["size"]))
+            return F.transform(F.filter(spans.find(part, WORD), whole), lambda s: F.struct(
+                (s["start"] + start).alias("start"), (s["end"] + start).alias("end"), F.lower(s["value"]).alias("word")))
+
+        def around(s: Column, beside: Column) -> Column:
+            first, last = F.greatest(s["start"] - NEAR, F.lit(0)), F.least(s["end"] + NEAR, t["size"])
+            clear = lambda w: ~F.exists(beside, lambda other: (other["start"] < w["end"]) & (w["start"] < other["end"]))
+            return let(F.struct(cut(first, s["start"]).alias("before"), cut(s["end"], last).alias("after")), lambda c: F.struct(
+                s["value"].alias("entity"), F.xxhash64(c["before"], s["value"], c["after"]).alias("context"),
+                F.filter(F.concat(words(c["before"], first, s["start"]), words(c["after"], s["end"], last)), clear).alias("words")))
+
+        def of_span(s: Column, i: Column) -> Column:
+            beside = F.slice(t["found"]["stretches"], F.greatest(t["found"]["place"][i + 1] - BESIDE, F.lit(1)), F.lit(2 * BESIDE + 1))
+            return let(beside, lambda near: around(s, near))
+
+        return F.transform(t["found"]["spans"], of_span)
+
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    prepared = F.struct(blocks.alias("blocks"), F.length(text).alias("size"), _placed(found).alias("found"))
+    return F.when(F.size(found) > 0, let(prepared, near_all)).otherwise(F.array().cast(_NEAR_TYPE))
 
 
 def _keys() -> list[Column]:

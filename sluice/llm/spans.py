@@ -6,7 +6,7 @@ A span is a struct of ``start`` (code points before it), ``end`` (exclusive),
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,24 +25,36 @@ def no_spans() -> Column:
     return F.array().cast(SPANS)
 
 
+def running(n: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """Zero and ``n`` more numbers, each made by ``step`` from the one before and its place.
+
+    Spark copies what an aggregation carries along at every step, so it should
+    carry no texts or structs.
+    """
+    grow = lambda so_far, i: F.concat(so_far, F.array(step(F.element_at(so_far, -1), i).cast("int")))
+    return F.when(n > 0, F.aggregate(F.sequence(F.lit(0), n - 1), F.array(F.lit(0)), grow)).otherwise(F.array(F.lit(0)))
+
+
 def find(text: Column, pattern: str, kind: int = 0) -> Column:
     """All matches of ``pattern``, leftmost first and without overlaps.
 
     The text between the matches tells where each of them starts. The pattern
     must not match the empty string.
     """
-    def located(matches: Column) -> Column:
-        def step(so_far: Column, at: Column) -> Column:
-            start = so_far["end"] + F.length(so_far["between"][at])
-            end = start + F.length(matches[at])
-            return F.struct(end.alias("end"), so_far["between"].alias("between"), F.concat(
-                so_far["spans"], F.array(span(start, end, F.lit(kind), matches[at]))).alias("spans"))
+    def located(m: Column) -> Column:
+        matches, between = m["matches"], m["between"]
+        ends = running(F.size(matches), lambda end, i: end + F.length(between[i]) + F.length(matches[i]))
+        return let(ends, lambda end: F.transform(matches, lambda value, i: span(
+            end[i + 1] - F.length(value), end[i + 1], F.lit(kind), value)))
+
+    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    return let(matches, lambda found: F.when(F.size(found) == 0, no_spans()).otherwise(
+        let(F.struct(found.alias("matches"), F.split(text, pattern, -1).alias("between")), located)))
 
-        start = F.struct(F.lit(0).alias("end"), F.split(text, pattern, -1).alias("between"), no_spans().alias("spans"))
-        return F.when(F.size(matches) == 0, no_spans()).otherwise(
-            F.aggregate(F.sequence(F.lit(0), F.size(matches) - 1), start, step, lambda done: done["spans"]))
 
-    return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), located)
+def reach(ordered: Column) -> Column:
+    """How far the spans before each one reach, and last how far all do; ``ordered`` is sorted."""
+    return running(F.size(ordered), lambda end, i: F.greatest(end, ordered[i]["end"]))
 
 
 def listed(spans: Column, kinds: Sequence[str]) -> Column:
@@ -58,14 +70,16 @@ def count(spans: Column, kind: int) -> Column:
 
 
 def replace(text: Column, spans: Column, labels: Sequence[str]) -> Column:
-    """``text`` with each span replaced by its kind's label; of overlapping spans the first counts."""
+    """``text`` with each span replaced by its kind's label; overlapping spans go together, under the first one's label."""
     names = F.array(*map(F.lit, labels))
 
-    def step(so_far: Column, s: Column) -> Column:
-        piece = F.concat(F.substring(text, so_far["end"] + 1, s["start"] - so_far["end"]), names[s["kind"]])
-        return F.when(s["start"] < so_far["end"], so_far).otherwise(F.struct(
-            s["end"].alias("end"), F.concat(so_far["parts"], F.array(piece)).alias("parts")))
+    def replaced(v: Column) -> Column:
+        def piece(s: Column, i: Column) -> Column:
+            before = v["reach"][i]
+            return F.when((s["start"] < before), F.lit("")).otherwise(
+                F.concat(F.substring(text, before + 1, s["start"] - before), names[s["kind"]]))
+        rest = F.substring(text, F.element_at(v["reach"], -1) + 1, F.length(text))
+        return F.concat(F.array_join(F.transform(v["spans"], piece), ""), rest)
 
-    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<string>").alias("parts"))
-    rest = lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(text, done["end"] + 1, F.length(text)))
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(F.sort_array(spans), start, step, rest))
+    return F.when(F.size(spans) == 0, text).otherwise(let(F.sort_array(spans), lambda ordered: let(
+        F.struct(ordered.alias("spans"), reach(ordered).alias("reach")), replaced)))
