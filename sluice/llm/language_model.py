@@ -1,17 +1,19 @@
 """Score documents with an n-gram language model counted from the corpus.
 
-The model is a bigram model with interpolated modified Kneser-Ney smoothing:
-a word's probability after another is its discounted count there, and the
-discounted mass goes to the word's own probability, which depends on how many
-different words it follows. Every text is a sequence of lower-case words
-closed by an end token, which also stands before the first word.
+The model counts n-grams of up to ``ORDER`` words, with interpolated modified
+Kneser-Ney smoothing: a word's probability after others is its discounted count
+there, and the discounted mass goes to its probability after one word less.
+Shorter n-grams count the different words that they follow. Every text is a
+sequence of lower-case words closed by an end token, which also stands before
+the first word, as often as a context is long.
 
 Tasks count their share of the corpus and send sorted counts to buckets. Each
 bucket adds them up and stores them as sorted arrays of hashes or numbers in
 the shared checkpoint folder, which must be mounted on all machines. Workers
 map the arrays into memory and look up whole batches by binary search, so a
 model may be larger than a worker's memory. The number of buckets follows the
-number of tokens, which bounds a bucket's memory.
+number of tokens, which bounds a bucket's memory. N-grams are looked up by
+64-bit hashes.
 
 Null texts count as empty: their only token is the end. Documents with a null
 id are learned from. Repeated rows count as often as they occur. A corpus
@@ -33,11 +35,13 @@ from sluice.llm.arrays import by_bucket, find, load, new_folder, save
 from sluice.llm.common import documents, materialise
 
 FOLDS, HELD_OUT_FOLD = 5, 1
+ORDER = 3  # words of the longest n-grams
 BUCKET_TOKENS = 2_000_000  # tokens whose counts one bucket adds up
 PORTION = 1 << 22  # characters of text tokenised together
 
 _END = b"\n"  # no word contains it
 _COUNTS = "bucket int, keys binary, counts binary"
+_GRAMS = "bucket int, words binary, counts binary, ones array<long>"
 
 
 def _tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -91,12 +95,13 @@ def _gathered(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
 class Model:
     """Where the arrays are and the few numbers that hold for all of them."""
 
-    def __init__(self, folder: str, buckets: int):
-        self.folder, self.buckets = folder, buckets
+    def __init__(self, folder: str, buckets: int, order: int):
+        self.folder, self.buckets, self.order = folder, buckets, order
         self.starts = np.zeros(buckets + 1, np.int64)  # the number of the first word of each bucket
         self.tokens = 0
-        self.pairs = 0
-        self.discounts = self.word_discounts = np.zeros(4)
+        self.followed = 0  # the sum of what single words count
+        self.word_classes = np.zeros(4, np.int64)
+        self.discounts = np.zeros((order + 1, 4))  # by the number of words
 
     def array(self, name: str, bucket: int) -> np.ndarray | None:
         return load(self.folder, name, bucket)
@@ -123,21 +128,81 @@ class Model:
                 result[rows] = values[numbers[rows] - self.starts[bucket]]
         return np.zeros(len(numbers)) if result is None else result
 
-    def pair_counts(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        """How often ``second`` follows ``first`` in the training texts."""
-        result = np.zeros(len(first), np.int64)
-        known = np.flatnonzero((first >= 0) & (second >= 0))
-        keys = _pair(first[known], second[known])
-        for bucket, rows in by_bucket(first[known] % self.buckets):
-            found, at = find(self.array("pairs", bucket), keys[rows])
+    def gram_counts(self, size: int, contexts: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """The counts of n-grams of ``size`` words; zero for unseen ones."""
+        result = np.zeros(len(keys), np.int64)
+        for bucket, rows in by_bucket(self.context_bucket(contexts)):
+            found, at = find(self.array(f"grams{size}", bucket), keys[rows])
             if found.any():
-                result[known[rows[found]]] = self.array("pair_counts", bucket)[at[found]]
+                result[rows[found]] = self.array(f"gram_counts{size}", bucket)[at[found]]
         return result
 
+    def after(self, size: int, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sum of the counts after each context, and how much of it is discounted."""
+        total, spare = np.zeros(len(contexts)), np.zeros(len(contexts))
+        for bucket, rows in by_bucket(self.context_bucket(contexts)):
+            found, at = find(self.array(f"contexts{size}", bucket), contexts[rows])
+            if found.any():
+                total[rows[found]] = self.array(f"totals{size}", bucket)[at[found]]
+                spare[rows[found]] = self.array(f"classes{size}", bucket)[at[found]] @ self.discounts[size][1:]
+        return total, spare
+
+    def context_bucket(self, contexts: np.ndarray) -> np.ndarray:
+        return (contexts % np.uint64(self.buckets)).astype(np.int64)
+
+    def dealt(self, words: list[np.ndarray], counts: np.ndarray) -> pd.DataFrame:
+        """One row for each bucket with its distinct n-grams, in order, and their counts.
+
+        N-grams with the same context share a bucket; single words go where their number is.
+        """
+        if len(words) > 1:
+            buckets = self.context_bucket(_key(words[:-1]))
+        else:
+            buckets = np.searchsorted(self.starts, words[0], side="right") - 1
+        order = np.lexsort((*words[::-1], buckets))
+        words = [w[order] for w in words]
+        first = np.flatnonzero(np.concatenate([[True], np.any([w[1:] != w[:-1] for w in words], axis=0)]))
+        counts, buckets = np.add.reduceat(counts[order], first), buckets[order][first]
+        words = [w[first].astype(np.uint32) for w in words]
+        rows = [(bucket, b"".join(w[at].tobytes() for w in words), counts[at].astype(np.uint32).tobytes(), None)
+                for bucket, at in by_bucket(buckets)]
+        return pd.DataFrame(rows, columns=["bucket", "words", "counts", "ones"])
+
+
+def _extended(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The hashes of n-grams, from those of their contexts and the numbers of their last words."""
+    values = (contexts + words.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+    values = (values ^ values >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return values ^ values >> np.uint64(29)
+
+
+def _key(words: list[np.ndarray]) -> np.ndarray:
+    keys = np.zeros(len(words[0]), np.uint64)
+    for column in words:
+        keys = _extended(keys, column)
+    return keys
 
-def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Two word numbers as one; there may be up to 2**32 different words."""
-    return first.astype(np.uint64) << np.uint64(32) | second.astype(np.uint64)
+
+def _with_preceding(words: np.ndarray, sizes: np.ndarray, order: int, end: int) -> list[np.ndarray]:
+    """The words before each word of some texts, farthest first, and last the words themselves."""
+    place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    return [np.where(place >= back, np.roll(words, back), end) for back in range(order - 1, -1, -1)]
+
+
+def _narrow(values: np.ndarray) -> np.ndarray:
+    """The same numbers in as few bytes as the largest needs."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))))
+
+
+def _gathered_grams(rows: pd.DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    words = [np.frombuffer(w, np.uint32).reshape(size, -1) for w in rows["words"]]
+    return np.concatenate(words, axis=1), np.frombuffer(b"".join(rows["counts"]), np.uint32).astype(np.int64)
+
+
+def _ones(rows: pd.DataFrame, counts: np.ndarray, longer: int) -> list[int]:
+    """How many counts are 1, 2, 3 and 4, after the same numbers for the ``longer`` n-grams that came with the rows."""
+    before = sum((np.asarray(n) for n in rows["ones"] if n is not None), np.zeros(4 * longer, np.int64))
+    return [*before.tolist(), *(int((counts == n).sum()) for n in (1, 2, 3, 4))]
 
 
 def _discounts(of_counts: np.ndarray) -> np.ndarray:
@@ -157,10 +222,10 @@ def _add_up(rows: DataFrame, work, result: str) -> DataFrame:
     return materialise(rows.groupBy("bucket").applyInPandas(work, result))
 
 
-def train(texts: DataFrame, folder: str) -> Model:
+def train(texts: DataFrame, folder: str, order: int = ORDER) -> Model:
     """Count the column ``text`` into arrays in ``folder``."""
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    model = Model(folder, max(1, -(-size // (6 * BUCKET_TOKENS))))
+    model = Model(folder, max(1, -(-size // (6 * BUCKET_TOKENS))), order)
 
     def word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -182,72 +247,79 @@ def train(texts: DataFrame, folder: str) -> Model:
         model.tokens += row.tokens
     model.starts = np.concatenate([[0], np.cumsum(sizes)])
 
-    def pair_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def gram_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for portion in _portions(batch["text"]):
-                hashes, places, _ = _tokens(portion)
+                hashes, places, sizes = _tokens(portion)
                 numbers = model.numbers(hashes)
-                second = numbers[places]
-                first = np.concatenate([numbers[:1], second[:-1]])  # the end token stands before each first word
-                keys, counts = _added(_pair(first, second), np.ones(len(second), np.int64))
-                yield _dealt((keys >> np.uint64(32)).astype(np.int64) % model.buckets, keys, counts)
-
-    def store_pairs(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        """Store the pairs; report what follows each first word and precedes each second one."""
-        keys, counts = _gathered(rows)
-        save(folder, "pairs", key[0], keys)
-        save(folder, "pair_counts", key[0], counts.astype(np.uint32))
-        before, after = keys >> np.uint64(32), keys & np.uint64(0xFFFFFFFF)
-        followers = before << np.uint64(2) | _by_class(counts).astype(np.uint64)  # class 0 is free for the other count
-        found, times = _added(np.concatenate([followers, after << np.uint64(2)]), np.ones(2 * len(keys), np.int64))
-        owner = np.searchsorted(model.starts, (found >> np.uint64(2)).astype(np.int64), side="right") - 1
-        return _dealt(owner, found, times).assign(ones=[[int((counts == n).sum()) for n in (1, 2, 3, 4)]] + [None] * (len(np.unique(owner)) - 1))
-
-    reported = _add_up(texts.mapInPandas(pair_counts, _COUNTS), store_pairs, f"{_COUNTS}, ones array<long>")
-    of_counts = reported.where("ones is not null").agg(*[F.sum(F.col("ones")[i]) for i in range(4)]).first()
-    model.discounts = _discounts(np.array([n or 0 for n in of_counts]))
-
-    def store_neighbours(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        found, times = _gathered(rows)
-        table = np.zeros((model.starts[key[0] + 1] - model.starts[key[0]], 4), np.int64)
-        table[(found >> np.uint64(2)).astype(np.int64) - model.starts[key[0]], (found & np.uint64(3)).astype(np.int64)] = times
-        save(folder, "neighbours", key[0], table)
-        return pd.DataFrame({"pairs": [table[:, 0].sum()], "ones": [[int((table[:, 0] == n).sum()) for n in (1, 2, 3, 4)]],
-                             "classes": [np.bincount(_by_class(table[:, 0]), minlength=4).tolist()]})
-
-    totals = _add_up(reported.drop("ones"), store_neighbours, "pairs long, ones array<long>, classes array<long>").agg(
-        F.sum("pairs"), *[F.sum(F.col(name)[i]) for name in ("ones", "classes") for i in range(4)]).first()
-    totals = [n or 0 for n in totals]
-    model.pairs, model.word_discounts = totals[0], _discounts(np.array(totals[1:5]))
-    model.word_classes = np.array(totals[5:9])
+                yield model.dealt(_with_preceding(numbers[places], sizes, order, numbers[0]), np.ones(len(places), np.int64))
+
+    def store_grams(size: int):
+        def of_bucket(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+            """Store n-grams and what follows each context; pass on the n-grams without their first words."""
+            words, counts = _gathered_grams(rows, size)
+            contexts = _key(words[:-1])
+            keys = _extended(contexts, words[-1])
+            by_key = np.argsort(keys)
+            first = np.flatnonzero(np.concatenate([[True], np.diff(keys[by_key]) != 0]))
+            counts, at = np.add.reduceat(counts[by_key], first), by_key[first]
+            save(folder, f"grams{size}", key[0], keys[at])
+            save(folder, f"gram_counts{size}", key[0], _narrow(counts))
+            contexts, place = np.unique(contexts[at], return_inverse=True)
+            save(folder, f"contexts{size}", key[0], contexts)
+            save(folder, f"totals{size}", key[0], _narrow(np.bincount(place, counts).astype(np.int64)))
+            classes = np.bincount(3 * place + _by_class(counts) - 1, minlength=3 * len(contexts))
+            save(folder, f"classes{size}", key[0], _narrow(classes).reshape(-1, 3))
+            shorter = model.dealt(list(words[1:, at]), np.ones(len(at), np.int64))
+            return shorter.assign(ones=[_ones(rows, counts, order - size)] + [None] * (len(shorter) - 1))
+        return of_bucket
+
+    def store_following(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        words, counts = _gathered_grams(rows, 1)
+        table = np.zeros(model.starts[key[0] + 1] - model.starts[key[0]], np.int64)
+        np.add.at(table, words[0].astype(np.int64) - model.starts[key[0]], counts)
+        save(folder, "following", key[0], table)
+        return pd.DataFrame({"followed": [table.sum()], "ones": [_ones(rows, table, order - 1)],
+                             "classes": [np.bincount(_by_class(table), minlength=4).tolist()]})
+
+    grams = texts.mapInPandas(gram_counts, _GRAMS)
+    for size in range(order, 1, -1):
+        grams = grams.groupBy("bucket").applyInPandas(store_grams(size), _GRAMS)
+    totals = _add_up(grams, store_following, "followed long, ones array<long>, classes array<long>").agg(
+        F.sum("followed"), *[F.sum(F.col("classes")[i]) for i in range(4)], *[F.sum(F.col("ones")[i]) for i in range(4 * order)]).first()
+    totals = np.array([n or 0 for n in totals])
+    model.followed, model.word_classes = int(totals[0]), totals[1:5]
+    for size, of_counts in zip(range(order, 0, -1), totals[5:].reshape(order, 4)):
+        model.discounts[size] = _discounts(of_counts)
     return model
 
 
-def _word_scores(model: Model, preceding: np.ndarray) -> np.ndarray:
+def _word_scores(model: Model, following: np.ndarray) -> np.ndarray:
     """The probability of words by how many different words they follow."""
     uniform = 1 / (model.starts[-1] + 1)  # unseen words count as one word
-    if not model.pairs:
-        return np.full(len(preceding), uniform)
-    spare = (model.word_discounts * model.word_classes).sum() / model.pairs
-    return (preceding - model.word_discounts[_by_class(preceding)]) / model.pairs + spare * uniform
+    if not model.followed:
+        return np.full(len(following), uniform)
+    discounts = model.discounts[1]
+    spare = (discounts * model.word_classes).sum() / model.followed
+    return (following - discounts[_by_class(following)]) / model.followed + spare * uniform
 
 
 def _scores(model: Model, texts: list[str]) -> pd.DataFrame:
     hashes, places, sizes = _tokens(texts)
     numbers = model.numbers(hashes)
     counts = model.of_words("word_counts", numbers).astype(np.int64)
-    around = model.of_words("neighbours", numbers).reshape(len(numbers), -1)
-    around = around if around.shape[1] == 4 else np.zeros((len(numbers), 4), np.int64)
-    alone = _word_scores(model, around[:, 0].astype(np.int64))
     base = np.log10((counts + 0.5) / (model.tokens + 0.5 * (model.starts[-1] + 1)))
-    # What is left for words that have not followed this one; all of it after an unseen word.
-    spare = np.where(counts > 0, (around * model.discounts).sum(axis=1) / np.maximum(counts, 1), 1.0)
-    first = np.concatenate([[0], places[:-1]])
-    pairs, inverse = np.unique(first * len(hashes) + places, return_inverse=True)
-    a, b = pairs // len(hashes), pairs % len(hashes)
-    together = model.pair_counts(numbers[a], numbers[b])
-    seen = (together - model.discounts[_by_class(together)]) / np.maximum(counts[a], 1)
-    score = np.log10(seen + spare[a] * alone[b])[inverse]
+    chance = _word_scores(model, model.of_words("following", numbers).astype(np.int64))[places]
+    words = _with_preceding(numbers[places], sizes, model.order, numbers[0])
+    for size in range(2, model.order + 1):
+        contexts = _key(words[-size:-1])
+        _, first, inverse = np.unique(_extended(contexts, words[-1]), return_index=True, return_inverse=True)
+        together = model.gram_counts(size, contexts[first], _extended(contexts[first], words[-1][first]))
+        seen = (together - model.discounts[size][_by_class(together)])[inverse]
+        distinct, inverse = np.unique(contexts, return_inverse=True)
+        total, spare = (values[inverse] for values in model.after(size, distinct))
+        chance = np.where(total > 0, (seen + spare * chance) / np.maximum(total, 1), chance)  # an unseen context tells nothing
+    score = np.log10(chance)
     begin = np.cumsum(sizes) - sizes
     return pd.DataFrame({
         "n_tokens": sizes, "n_known": np.add.reduceat((counts > 0).astype(np.int64)[places], begin),
@@ -264,7 +336,7 @@ def score_texts(text: Column, model: Model) -> Column:
     return of_batch(text)
 
 
-def score_documents(docs: DataFrame) -> DataFrame:
+def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """Train on four fifths of the documents, by their ids, and score all of them.
 
     ``score`` is the model's log10 probability of the text and ``base_score``
@@ -275,7 +347,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     held_out = F.coalesce(fold == HELD_OUT_FOLD, F.lit(False))
     folder = new_folder(docs.sparkSession, "language-model")
     try:
-        model = train(docs.where(~held_out).select("text"), folder)
+        model = train(docs.where(~held_out).select("text"), folder, order)
         scored = materialise(docs.select("doc_id", held_out.alias("held_out"), score_texts(F.col("text"), model).alias("s")))
     finally:
         shutil.rmtree(folder)

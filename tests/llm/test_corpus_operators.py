@@ -154,46 +154,64 @@ def test_pieces_equal_the_vocabulary_library(spark):
         assert row.ids == library.encode(texts[row.doc_id] or "") and row.restored
 
 
-def plain_scores(documents):
+def plain_scores(documents, order):
     """The same model with dictionaries."""
     tokens = {i: [*(text or "").encode().lower().split(), b"\n"] for i, text in documents}
     training = [t for i, t in tokens.items() if zlib.crc32(str(i).encode()) % 5 != 1]
     counts = Counter(w for t in training for w in t)
-    pairs = Counter(p for t in training for p in zip([b"\n", *t], t))
-    before = Counter(second for _, second in pairs)
+
+    def with_preceding(text):
+        padded = [b"\n"] * (order - 1) + text
+        return [tuple(padded[i:i + order]) for i in range(len(text))]
+
+    grams = {order: Counter(g for t in training for g in with_preceding(t))}
+    for size in range(order - 1, 0, -1):
+        grams[size] = Counter(g[1:] for g in grams[size + 1])
 
     def discount(values):
         n = [max(sum(v == k for v in values), 1e-9) for k in (1, 2, 3, 4)]
         share = n[0] / (n[0] + 2 * n[1])
         return [0.0] + [min(max(k - (k + 1) * share * n[k] / n[k - 1], 0), k) for k in (1, 2, 3)]
 
-    off, word_off = discount(pairs.values()), discount(before.values())
-    spare = sum(word_off[min(n, 3)] for n in before.values()) / len(pairs)
-    left = Counter()
-    for (first, _), n in pairs.items():
-        left[first] += off[min(n, 3)]
+    off = {size: discount(found.values()) for size, found in grams.items()}
+    total, left = Counter(), Counter()
+    for size, found in grams.items():
+        for gram, n in found.items():
+            total[size, gram[:-1]] += n
+            left[size, gram[:-1]] += off[size][min(n, 3)]
 
-    def probability(first, second):
-        alone = (before[second] - word_off[min(before[second], 3)]) / len(pairs) + spare / (len(counts) + 1)
-        if not counts[first]:
-            return alone
-        n = pairs[first, second]
-        return (n - off[min(n, 3)]) / counts[first] + left[first] / counts[first] * alone
+    def probability(*gram):
+        size, context = len(gram), gram[:-1]
+        shorter = probability(*gram[1:]) if context else 1 / (len(counts) + 1)
+        if not total[size, context]:
+            return shorter
+        n = grams[size][gram]
+        return (n - off[size][min(n, 3)] + left[size, context] * shorter) / total[size, context]
 
-    return counts, probability, {i: sum(math.log10(probability(a, b)) for a, b in zip([b"\n", *t], t)) for i, t in tokens.items()}
+    return counts, probability, {i: sum(math.log10(probability(*g)) for g in with_preceding(t)) for i, t in tokens.items()}
 
 
-def test_language_model(spark):
+@pytest.mark.parametrize("order", [2, language_model.ORDER, 4])
+def test_language_model(spark, order):
     documents = [(i, prose(i, 80, 30)) for i in range(60)] + [(60, None), (61, ""), (62, "Unseen zzz Ba BA ba")]
-    counts, probability, scores = plain_scores(documents)
-    rows = language_model.score_documents(table(spark, documents).repartition(3)).collect()
+    counts, probability, scores = plain_scores(documents, order)
+    rows = language_model.score_documents(table(spark, documents).repartition(3), order).collect()
     assert {r.held_out for r in rows} == {True, False}
     for row in rows:
         words = [*(documents[row.doc_id][1] or "").encode().lower().split(), b"\n"]
         assert row.score == pytest.approx(scores[row.doc_id])
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(words), sum(counts[w] > 0 for w in words), sum(counts.values()))
         assert row.base_score == pytest.approx(sum(math.log10((counts[w] + 0.5) / (sum(counts.values()) + 0.5 * (len(counts) + 1))) for w in words))
-    assert sum(probability(b"ba", w) for w in counts) + probability(b"ba", b"never seen") == pytest.approx(1)
+    for context in ([b"ba"], [b"ba"] * (order - 1)):
+        assert sum(probability(*context, w) for w in counts) + probability(*context, b"never seen") == pytest.approx(1)
+
+
+def test_scores_depend_on_more_than_the_word_before(spark):
+    texts = ["a b c", "d b e"] * 20
+    held_out = [i for i in range(1000, 1100) if zlib.crc32(str(i).encode()) % 5 == 1][:2]
+    docs = table(spark, texts + [(held_out[0], "a b c"), (held_out[1], "a b e")])
+    scores = {r.doc_id: r.score for r in language_model.score_documents(docs).collect()}
+    assert scores[held_out[0]] > scores[held_out[1]] + 0.5
 
 
 REPORTS = [simhash.near_duplicate_groups, repeats.remove_repeats, mixing.mixing_report, pieces.encode_documents, language_model.score_documents]
