@@ -1,12 +1,13 @@
 """Find licence statements in documents by their likeness to templates.
 
-Texts and templates are reduced to lower-case words. Each line of a text, and
-each paragraph of several lines, is compared with the templates by the Dice
+Texts and templates are reduced to lower-case words. Stretches of a text,
+wherever they begin and end, are compared with the templates by the Dice
 coefficient of their sets of word pairs: twice the pairs in common over the
 pairs in both. A coefficient of ``MIN_DICE`` is out of reach when one side is
-much longer than the other, so only templates of similar size are compared. A
-passage that likely must also share most of the template's pairs, hence one of
-its telling words; texts and lines without such a word are passed over.
+much longer than the other, so a stretch must hold enough of a template's pairs
+close together. The best stretches begin and end with such a pair; of long
+templates only every ``1 / STEPS`` of their pairs is tried as a beginning or end.
+Of stretches that overlap the one most like its template is the statement.
 
 Null and empty texts hold no licence. Every row is judged by itself, so
 repeated rows, repeated ids and null ids are allowed.
@@ -14,7 +15,9 @@ repeated rows, repeated ids and null ids are allowed.
 
 from __future__ import annotations
 
+import math
 import re
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +25,7 @@ from pyspark.sql import functions as F
 from sluice.llm.common import documents, let
 
 MIN_DICE = 0.8
+STEPS = 64
 
 # Common licence statements by SPDX identifier.
 TEMPLATES = [
@@ -46,9 +50,10 @@ TEMPLATES = [
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
 ]
 
+# Complete licence texts; their files are named by SPDX identifier.
+TEMPLATES += [(path.stem, path.read_text("utf-8")) for path in sorted((Path(__file__).parent / "licence_texts").glob("*.txt"))]
 
-# Words found in most English texts; they tell nothing about licences.
-COMMON_WORDS = {"a", "an", "and", "any", "be", "by", "can", "has", "if", "in", "is", "it", "may", "not", "of", "or", "that", "the", "this", "to", "use", "you", "with"}
+_FOUND = "array<struct<dice:double,size:int,licence:string,start:int,end:int>>"
 
 
 def word_pairs(text: str) -> set[str]:
@@ -57,51 +62,52 @@ def word_pairs(text: str) -> set[str]:
     return {f"{a} {b}" for a, b in zip(words, words[1:])}
 
 
-def telling_words(pairs: set[str], share: float) -> set[str]:
-    """Words, rare and long ones first, of which every text with ``share`` of the pairs must hold one."""
-    missed, words = len(pairs), set()
-    for word in sorted({w for pair in pairs for w in pair.split()}, key=lambda w: (w in COMMON_WORDS, -len(w), w)):
-        if missed < share * len(pairs):
-            break
-        words.add(word)
-        missed = sum(words.isdisjoint(pair.split()) for pair in pairs)
-    return words
-
-
-def _passages(text: Column) -> Column:
-    """The lines of a text and its paragraphs of several lines, as lower-case words with single spaces."""
-    plain = F.lower(F.regexp_replace(text, r"[^A-Za-z0-9\n]+", " "))
-    paragraphs = F.filter(F.split(plain, r"\n\x20?\n", -1), lambda p: F.contains(p, F.lit("\n")))
-    return F.concat(F.split(plain, "\n", -1), F.transform(paragraphs, lambda p: F.replace(p, F.lit("\n"), F.lit(" "))))
-
-
 def found_licences(text: Column, templates: list[tuple[str, str]] = TEMPLATES, min_dice: float = MIN_DICE) -> Column:
     """For each licence statement in a text a struct of ``dice`` and ``licence``, the closest template's."""
-    compared = [(name, sorted(word_pairs(template))) for name, template in templates]
+    compared = [(name, sorted(word_pairs(template)), len(re.findall("[A-Za-z0-9]+", template))) for name, template in templates]
     reach = min_dice / (2 - min_dice)  # the smaller set's least share of the larger one
-    fewest = min(len(pairs) for _, pairs in compared) * reach
-    most = max(len(pairs) for _, pairs in compared) / reach
-    telling = sorted(set().union(*(telling_words(set(pairs), reach) for _, pairs in compared)))
-    hint = rf"(?i)(?<![A-Za-z0-9])(?:{'|'.join(telling)})(?![A-Za-z0-9])"
-
-    def closest(pairs: Column) -> Column:
-        def likeness(name: str, own: list[str]) -> Column:
-            size = F.size(pairs)
-            common = F.size(F.array_intersect(pairs, F.array(*map(F.lit, own))))
-            return F.when(size.between(len(own) * reach, len(own) / reach), F.struct(
-                (2.0 * common / (size + len(own))).alias("dice"), F.lit(name).alias("licence")))
-        return F.array_max(F.array(*[likeness(name, own) for name, own in compared]))
-
-    def judged(passage: Column) -> Column:
-        words = F.split(F.btrim(passage), " ", -1)
-        # A set of pairs is at most as large as the passage is long, and may be smaller: words repeat.
-        return F.when(passage.rlike(hint), let(words, lambda w: F.when(F.size(w) > fewest, let(
-            F.array_distinct(F.zip_with(F.slice(w, 1, F.size(w) - 1), F.slice(w, 2, F.size(w) - 1), lambda a, b: F.concat_ws(" ", a, b))),
-            lambda pairs: F.when(F.size(pairs) <= most, closest(pairs))))))
-
-    text = F.coalesce(text, F.lit(""))
-    found = F.filter(F.transform(_passages(text), judged), lambda m: m["dice"] >= min_dice)
-    return F.when(text.rlike(hint), found).otherwise(F.array().cast("array<struct<dice:double,licence:string>>"))
+    known = sorted(set().union(*(own for _, own, _ in compared if len(own) <= STEPS)))  # long templates are looked up as a whole
+
+    def stretches(pairs: Column, hits: Column, name: str, own: list[str], n_words: int) -> Column:
+        """The stretches of a text that are like one template."""
+        fewest, most, step = math.ceil(len(own) * reach - 1e-9), math.floor(n_words / reach), max(1, len(own) // STEPS)
+        template = F.split(F.lit("\n".join(own)), "\n", -1)
+
+        def compare(start: Column, end: Column) -> Column:
+            held = F.array_distinct(F.slice(pairs, start + 1, end - start + 1))
+            dice = 2.0 * F.size(F.array_intersect(held, template)) / (F.size(held) + len(own))
+            return F.struct(dice.alias("dice"), (end - start).alias("size"), F.lit(name).alias("licence"), start.alias("start"), end.alias("end"))
+
+        def from_hit(at: Column, k: Column) -> Column:
+            ends = F.filter(F.slice(at, k + fewest, F.lit(most)), lambda end, i: (end - at[k] < most) & (i % step == 0))
+            return F.array_max(F.transform(ends, lambda end: compare(at[k], end)))
+
+        def all_of(at: Column) -> Column:
+            close = lambda k: (k % step == 0) & (at[k + fewest - 1] - at[k] < most)
+            begins = F.filter(F.sequence(F.lit(0), F.size(at) - fewest), close)
+            return F.when(F.size(at) >= fewest, F.filter(F.transform(begins, lambda k: from_hit(at, k)), lambda m: m["dice"] >= min_dice))
+
+        if len(own) <= STEPS:
+            places = F.transform(F.filter(hits, lambda h: h["pair"].isin(own)), lambda h: h["at"])
+            return F.when(F.size(hits) >= fewest, let(places, all_of))
+        numbered = F.transform(pairs, lambda pair, i: F.struct(i.alias("at"), pair.alias("pair")))
+        places = lambda common: F.transform(F.filter(numbered, lambda h: F.array_contains(common, h["pair"])), lambda h: h["at"])
+        return F.when(F.size(pairs) >= fewest, let(F.array_intersect(pairs, template), lambda common: F.when(
+            F.size(common) >= fewest, let(places(common), all_of))))
+
+    def best(found: Column) -> Column:
+        apart = lambda kept, m: ~F.exists(kept, lambda k: (k["start"] <= m["end"]) & (m["start"] <= k["end"]))
+        return F.aggregate(F.sort_array(found, asc=False), F.array().cast(_FOUND),
+                           lambda kept, m: F.when(apart(kept, m), F.concat(kept, F.array(m))).otherwise(kept))
+
+    def judged(pairs: Column) -> Column:
+        hits = F.filter(F.transform(pairs, lambda pair, i: F.struct(i.alias("at"), pair.alias("pair"))), lambda h: h["pair"].isin(known))
+        return let(hits, lambda h: best(F.flatten(F.array_compact(F.array(*[stretches(pairs, h, *one) for one in compared])))))
+
+    plain = F.btrim(F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), "[^A-Za-z0-9]+", " ")))
+    pairs = let(F.split(plain, " ", -1), lambda w: F.zip_with(
+        F.slice(w, F.lit(1), F.size(w) - 1), F.slice(w, F.lit(2), F.size(w) - 1), lambda a, b: F.concat_ws(" ", a, b)))
+    return F.transform(let(pairs, judged), lambda m: F.struct(m["dice"], m["licence"]))
 
 
 def licence_report(docs: DataFrame) -> DataFrame:
