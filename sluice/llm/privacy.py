@@ -10,8 +10,9 @@ information in ``c``:
 
 ``p(c|t)`` is the share of the word's occurrences that lie close to a mention
 of ``c``, and ``p(c)`` the share of all words that do. The measure is 1 when the
-word occurs nowhere else. Words near a mention are replaced by a general label
-above one threshold and removed above another.
+word occurs nowhere else. The share of a word is smoothed, so that one seen once
+or twice counts as less certain. Words are replaced by a general label above one
+threshold and removed above another, near a mention.
 
 Null texts count as empty. Documents are identified by id and text together,
 so repeated rows, repeated ids and null ids are allowed.
@@ -42,10 +43,9 @@ WORD = r"\p{L}[\p{L}\p{N}]*+"
 NEAR = 60  # code points on either side of a mention
 BESIDE = NEAR // 5 + 1  # stretches that can reach into them, as the shortest span has five
 BLOCK = 1024  # code points; at least NEAR
-MIN_CONTEXTS = 3  # different surroundings in which a word must have stood beside an entity
 GENERAL_AT, REMOVED_AT = 0.95, 0.99
 
-_NEAR_TYPE = "array<struct<entity:string,context:bigint,words:array<struct<start:int,end:int,word:string>>>>"
+_NEAR_TYPE = "array<struct<entity:string,words:array<struct<start:int,end:int,word:string>>>>"
 
 
 def personal_data(text: Column) -> Column:
@@ -76,7 +76,7 @@ def _placed(found: Column) -> Column:
 
 
 def _near(text: Column, found: Column) -> Column:
-    """For each span its value, a hash of its surroundings, and the words there with their places.
+    """For each span its value and the words around it with their places.
 
     The text is cut into blocks and the spans are sorted, so that each looks at
     its neighbourhood only, however long the text is.
@@ -96,7 +96,7 @@ def _near(text: Column, found: Column) -> Column:
             first, last = F.greatest(s["start"] - NEAR, F.lit(0)), F.least(s["end"] + NEAR, t["size"])
             clear = lambda w: ~F.exists(beside, lambda other: (other["start"] < w["end"]) & (w["start"] < other["end"]))
             return let(F.struct(cut(first, s["start"]).alias("before"), cut(s["end"], last).alias("after")), lambda c: F.struct(
-                s["value"].alias("entity"), F.xxhash64(c["before"], s["value"], c["after"]).alias("context"),
+                s["value"].alias("entity"),
                 F.filter(F.concat(words(c["before"], first, s["start"]), words(c["after"], s["end"], last)), clear).alias("words")))
 
         def of_span(s: Column, i: Column) -> Column:
@@ -122,16 +122,17 @@ def _scan(docs: DataFrame) -> DataFrame:
 
 
 def disclosing_words(docs: DataFrame, scanned: DataFrame) -> DataFrame:
-    """``entity``, ``word`` and ``disclosure``, for words seen beside an entity in several surroundings."""
-    near = scanned.select(F.explode("found.near").alias("n")).select("n.entity", "n.context", F.explode("n.words.word").alias("word"))
-    pairs = near.groupBy("entity", "word").agg(F.count(F.lit(1)).alias("together"), F.count_distinct("context").alias("contexts"))
-    pairs = measured(pairs.where(F.col("contexts") >= MIN_CONTEXTS))
+    """``entity``, ``word`` and ``disclosure``, for all words seen beside an entity."""
+    near = scanned.select(F.explode("found.near").alias("n")).select("n.entity", F.explode("n.words.word").alias("word"))
+    pairs = near.groupBy("entity", "word").agg(F.count(F.lit(1)).alias("together"))
+    pairs = measured(pairs)
     wanted = measured(pairs.select("word").distinct())
     words = docs.select(F.explode(F.transform(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lower)).alias("word"))
     overall = words.join(wanted, "word").groupBy("word").agg(F.count(F.lit(1)).alias("overall"))
     mentions = near.groupBy("entity").agg(F.count(F.lit(1)).alias("beside"))
     all_words = scanned.agg(F.greatest(F.sum("n_words"), F.lit(2)).alias("all_words"))
-    share = F.least(F.col("together") / F.col("overall"), F.lit(1.0))
+    # Half an occurrence on either side: a word seen once, beside the entity, counts as three quarters there.
+    share = (F.least("together", "overall") + 0.5) / (F.col("overall") + 1)
     rarity = F.least(F.col("beside") / F.lit(all_words.first()[0] or 2), F.lit(0.5))
     return pairs.join(overall, "word").join(mentions, "entity").select(
         "entity", "word", (1 - F.log(share) / F.log(rarity)).alias("disclosure"))
