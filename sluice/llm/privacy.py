@@ -12,7 +12,7 @@ information in ``c``:
 of ``c``, and ``p(c)`` the share of all words that do. The measure is 1 when the
 word occurs nowhere else. The share of a word is smoothed, so that one seen once
 or twice counts as less certain. Words are replaced by a general label above one
-threshold and removed above another, near a mention.
+threshold and removed above another, wherever they occur in any text.
 
 Null texts count as empty. Documents are identified by id and text together,
 so repeated rows, repeated ids and null ids are allowed.
@@ -139,14 +139,38 @@ def disclosing_words(docs: DataFrame, scanned: DataFrame) -> DataFrame:
 
 
 def _word_spans(docs: DataFrame, scanned: DataFrame) -> DataFrame:
-    """By document key, the spans of words that disclose an entity beside them."""
-    told = disclosing_words(docs, scanned).where(F.col("disclosure") >= GENERAL_AT)
-    near = scanned.select("x", "y", F.explode("found.near").alias("n")).select("x", "y", "n.entity", F.explode("n.words").alias("w"))
+    """By document key, the spans of words that disclose an entity, wherever they stand.
+
+    Texts are cut into blocks that end between words, and words are located
+    only in blocks that hold a disclosing one.
+    """
     kind = F.when(F.col("disclosure") >= REMOVED_AT, len(KINDS) + 1).otherwise(len(KINDS))
-    found = near.join(told, (near["entity"] == told["entity"]) & (F.col("w.word") == told["word"]))
-    found = found.groupBy("x", "y", "w").agg(F.max(kind).alias("kind"))
-    return measured(found.groupBy("x", "y").agg(F.collect_list(
-        spans.span(F.col("w.start"), F.col("w.end"), F.col("kind"), F.col("w.word"))).alias("words")))
+    told = disclosing_words(docs, scanned).where(F.col("disclosure") >= GENERAL_AT)
+    told = measured(told.groupBy("word").agg(F.max(kind).alias("kind")))
+    blocks = F.regexp_extract_all("text", F.lit(rf"(?s).{{1,{BLOCK}}}[\p{{L}}\p{{N}}]*+"), F.lit(0))
+    words = lambda part: F.array_distinct(F.transform(F.regexp_extract_all(part, F.lit(WORD), F.lit(0)), F.lower))
+    held = docs.select(*_keys(), F.posexplode(blocks).alias("block", "part")).select("x", "y", "block", F.explode(words(F.col("part"))).alias("word"))
+    held = held.join(told, "word").groupBy("x", "y", "block").agg(F.collect_set(F.struct("word", "kind")).alias("told"))
+    held = measured(held.groupBy("x", "y").agg(F.collect_list(F.struct("block", "told")).alias("held")))
+
+    def located(t: Column) -> Column:
+        def of_block(b: Column) -> Column:
+            start, part = t["starts"][b["block"]], t["blocks"][b["block"]]
+            beside = F.filter(t["found"], lambda s: (s["start"] < start + F.length(part)) & (start < s["end"]))
+
+            def of_word(s: Column) -> Column:
+                known = F.filter(b["told"], lambda w: w["word"] == F.lower(s["value"]))
+                return F.transform(known, lambda w: spans.span(s["start"] + start, s["end"] + start, w["kind"], w["word"]))
+
+            clear = lambda near: lambda w: ~F.exists(near, lambda other: (other["start"] < w["end"]) & (w["start"] < other["end"]))
+            return let(beside, lambda near: F.filter(F.flatten(F.transform(spans.find(part, WORD), of_word)), clear(near)))
+
+        return F.flatten(F.transform(F.col("held"), of_block))
+
+    starts = lambda parts: spans.running(F.size(parts), lambda end, i: end + F.length(parts[i]))
+    prepared = let(blocks, lambda parts: F.struct(parts.alias("blocks"), starts(parts).alias("starts"), personal_data(F.col("text")).alias("found")))
+    found = docs.select(*_keys(), "text").join(held, ["x", "y"]).select("x", "y", let(prepared, located).alias("words"))
+    return measured(found.dropDuplicates(["x", "y"]))
 
 
 def remove_personal_data(docs: DataFrame) -> DataFrame:
