@@ -52,20 +52,23 @@ def candidates(text: Column) -> Column:
 def linked_candidates(scanned: DataFrame) -> DataFrame:
     """By document key, the candidates with complementary parts in scope.
 
-    Every part is entered for the stretches of ``SCOPE`` code points that it
-    may reach, so the join compares neighbours only; parts do not overlap
-    within a kind, which bounds their number in a scope.
+    Every candidate is entered for the stretches of ``SCOPE`` code points that
+    it covers, and every part for those that it may reach, so the join compares
+    neighbours only; parts do not overlap within a kind, which bounds their
+    number in a scope. Two that share several stretches meet in the first.
     """
     identifier, token, endpoint = range(len(KINDS), len(KINDS) + len(PART_KINDS))
     key = ["x", "y"]
     weak = scanned.where(F.size("weak") > 0).dropDuplicates(key)
     cell = lambda place: F.floor(place / SCOPE)
-    asked = weak.select(*key, F.explode("weak").alias("s")).withColumn("cell", cell(F.col("s.start")))
+    asked = weak.select(*key, F.explode("weak").alias("s"))
+    asked = asked.select("*", F.explode(F.sequence(cell(F.col("s.start")), cell(F.col("s.end")))).alias("cell"))
     parts = weak.select(*key, F.explode(F.concat("base", "weak")).alias("p"))
     parts = parts.select(*key, "p", F.explode(F.sequence(
-        cell(F.col("p.start") - SCOPE) - 1, cell(F.col("p.end") + SCOPE))).alias("cell"))
+        cell(F.col("p.start") - SCOPE), cell(F.col("p.end") + SCOPE))).alias("cell"))
     near = (F.col("p.start") <= F.col("s.end") + SCOPE) & (F.col("s.start") <= F.col("p.end") + SCOPE)
-    met = asked.join(parts, [*key, "cell"]).where(near & (F.col("p") != F.col("s")))
+    once = F.col("cell") == F.greatest(cell(F.col("s.start")), cell(F.col("p.start") - SCOPE))
+    met = asked.join(parts, [*key, "cell"]).where(once & near & (F.col("p") != F.col("s")))
     who = F.bool_or(F.col("p.kind").isin(KINDS.index("access"), identifier))
     secret = F.bool_or(F.col("p.kind").isin(KINDS.index("assign"), KINDS.index("hex"), token))
     overlaps = F.bool_or((F.col("p.kind") < len(KINDS)) & (F.col("p.start") < F.col("s.end")) & (F.col("s.start") < F.col("p.end")))
