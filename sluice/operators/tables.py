@@ -4,8 +4,11 @@ Tables are Parquet tables in the session catalog. A replace never drops
 or empties the old contents before the new ones are complete: the new
 rows are written to a fresh version folder and the table is then
 repointed to it in one catalog update, so a failed load leaves the table
-as it was. Appends check types first and refuse any narrowing (a DOUBLE
-value is never silently truncated into a BIGINT column).
+as it was. Appends check types first and refuse any that could lose digits (a
+DOUBLE for a BIGINT column, or a BIGINT, which may exceed 2^53, for a DOUBLE
+one).
+
+``write_branches`` fills several tables in one pass over their common input.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import scratch_path
@@ -20,7 +24,7 @@ from ..session import scratch_path
 _WIDENING = {
     ("int", "bigint"), ("smallint", "bigint"), ("tinyint", "bigint"), ("smallint", "int"),
     ("tinyint", "int"), ("tinyint", "smallint"), ("float", "double"), ("int", "double"),
-    ("bigint", "double"), ("smallint", "double"), ("tinyint", "double"), ("date", "timestamp"),
+    ("smallint", "double"), ("tinyint", "double"), ("date", "timestamp"),
     ("void", "*"),
 }
 
@@ -143,6 +147,43 @@ def replace_table(df: DataFrame, table: str) -> None:
     spark.catalog.refreshTable(table)
 
 
+def write_branches(df: DataFrame, tables: dict[str, tuple[str, T.StructType]], run: str | None = None, label: str = "branch") -> None:
+    """Append each row to the table of its branch, reading ``df`` once.
+
+    ``tables`` names a table and its columns for every value of ``label``; rows
+    of other branches are left out. The tables share one folder, which the
+    write partitions by branch, and each is registered over its own part of it.
+    With a ``run``, its rows form partitions of their own (column ``run``), and
+    writing the same run again replaces them. All tables of a call are created
+    by the first such call.
+    """
+    spark = df.sparkSession
+    first = next(iter(tables.values()))[0]
+    if table_exists(spark, first):
+        root = table_location(spark, first).rstrip("/").rsplit("/", 1)[0]
+    else:
+        found = spark.sql(f"DESCRIBE DATABASE EXTENDED `{first.split('.')[0]}`").where("info_name = 'Location'").first()
+        root = f"{found['info_value'].rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+    for branch, (table, schema) in tables.items():
+        folder = f"{root}/{label}={branch}"
+        if not table_exists(spark, table):
+            parts = ", `run` STRING) USING parquet PARTITIONED BY (`run`)" if run else ") USING parquet"
+            spark.sql(f"CREATE TABLE {table} ({_ddl(schema)}{parts} LOCATION '{folder}'")
+        elif table_location(spark, table).rstrip("/") != folder:
+            raise ValueError(f"{table} is not stored with {first}")
+        check_compatible(schema, df.schema)
+        check_compatible(schema, spark.table(table).schema)
+    rows = df.where(F.col(label).isin(*tables))
+    if run:
+        rows.withColumn("run", F.lit(run)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(label, "run").parquet(root)
+    else:
+        rows.write.mode("append").partitionBy(label).parquet(root)
+    for table, _ in tables.values():
+        if run:
+            spark.sql(f"MSCK REPAIR TABLE {table}")
+        spark.catalog.refreshTable(table)
+
+
 def run_sql(spark: SparkSession, text: str, args: dict | None = None) -> DataFrame:
     """Run Spark SQL text over catalog tables, with named parameters."""
     return spark.sql(text, args=args) if args else spark.sql(text)

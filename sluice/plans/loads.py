@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import checkpoint_root
-from ..operators.tables import append_table, database_or_fresh, ensure_table, replace_table
+from ..operators.joins import broadcast_if_small
+from ..operators.routing import route
+from ..operators.tables import append_table, database_or_fresh, ensure_table, replace_table, write_branches
 from ..sources import csv_text as C
 from ..sources import landing as L
 from ..sources.dataset import read_table
@@ -263,14 +265,11 @@ def line_verdicts(objects: DataFrame, lines: DataFrame) -> DataFrame:
 
 def quarantine_lines(spark: SparkSession, objects: DataFrame, lines: DataFrame, quarantine: str, accepted: str,
                      bucket: str = BUCKET, prefixes=(STUDENT_PREFIX, EMPLOYEE_PREFIX)) -> None:
-    """Write bad lines with reasons to ``quarantine`` and good lines to ``accepted``.
-
-    The lines are judged once for each table, which costs less than storing them in between.
-    """
+    """Write bad lines with reasons to ``quarantine`` and good lines to ``accepted``, in one pass."""
     listed = L.candidates(objects, bucket, list(prefixes)).where(L.is_live()).select("object_id")
     verdicts = line_verdicts(listed, lines)
-    append_table(verdicts.where(F.col("reason").isNotNull()), quarantine)
-    append_table(verdicts.where(F.col("reason").isNull()).drop("reason"), accepted)
+    judged = route(verdicts, [("accepted", F.col("reason").isNull())], "quarantine")
+    write_branches(judged, {"accepted": (accepted, verdicts.drop("reason").schema), "quarantine": (quarantine, verdicts.schema)})
 
 
 def parse_lines(objects: DataFrame, lines: DataFrame, columns=C.STUDENT_COLUMNS) -> DataFrame:

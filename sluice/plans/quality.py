@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.relational import duplicate_rows
-from ..operators.routing import slice_interval
-from ..operators.tables import append_table, database_or_fresh, replace_table
+from ..operators.routing import route, slice_interval
+from ..operators.tables import database_or_fresh, replace_table, write_branches
 from ..sources.dataset import read_table
 
 
@@ -51,10 +51,10 @@ def with_failed_checks(habits: DataFrame, checks: list[tuple[str, Column]] | Non
 
 
 def validate(spark: SparkSession, habits: DataFrame, clean: str, quarantine: str) -> None:
-    """Write passing rows to ``clean`` and failing rows (with reasons) to ``quarantine``."""
+    """Write passing rows to ``clean`` and failing rows (with reasons) to ``quarantine``, in one pass."""
     checked = with_failed_checks(habits)
-    append_table(checked.where(F.size("failed_checks") == 0).drop("failed_checks"), clean)
-    append_table(checked.where(F.size("failed_checks") > 0), quarantine)
+    judged = route(checked, [("clean", F.size("failed_checks") == 0)], "quarantine")
+    write_branches(judged, {"clean": (clean, habits.schema), "quarantine": (quarantine, checked.schema)})
 
 
 def null_profile(df: DataFrame) -> DataFrame:

@@ -25,6 +25,8 @@ DEFAULT_CONF = {
     # planner's static estimates never decide a broadcast.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    # Rows of a few branches are written side by side instead of being sorted by branch first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Streaming state (current rows per key) grows with the data: keep it in
     # RocksDB off the JVM heap, checkpointed as changelogs.
     "spark.sql.streaming.stateStore.providerClass":

@@ -21,19 +21,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.joins import broadcast_if_small
+from ..session import checkpoint_root
+
 # One CSV field: a fully quoted field followed by a comma or the end, or
 # any run of non-comma text. The look-behind anchors each field at the
 # start of the line or right after a comma. Possessive quantifiers keep
 # the matcher iterative over runs of text, so a quoted field of any
-# length cannot exhaust the stack.
-FIELD_PATTERN = r'(?:^|(?<=,))("(?:[^"]++|"")*+"(?=,|$)|[^,]*)'
-QUOTED_PATTERN = r'^"(?:[^"]++|"")*+"$'
+# length cannot exhaust the stack. \z is the very end; $ would also match
+# before a line terminator there.
+FIELD_PATTERN = r'(?:^|(?<=,))("(?:[^"]++|"")*+"(?=,|\z)|[^,]*)'
+QUOTED_PATTERN = r'^"(?:[^"]++|"")*+"\z'
 
-INT_PATTERN = r"^-?[0-9]+$"
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
-TS_SPACE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-TS_ISO_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+INT_PATTERN = r"^-?[0-9]+\z"
+DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
+TS_SPACE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+TS_ISO_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Column layouts of the two base tables, in table order.
 STUDENT_COLUMNS = (
@@ -64,7 +68,7 @@ def _col(c) -> Column:
 
 def clean_text(line) -> Column:
     """Line text without a trailing CR and without a leading U+FEFF."""
-    no_cr = F.regexp_replace(_col(line), "\r$", "")
+    no_cr = F.regexp_replace(_col(line), r"\r\z", "")
     return F.regexp_replace(no_cr, "^\ufeff", "")
 
 
@@ -144,7 +148,7 @@ def object_lines(lines: DataFrame, objects: DataFrame | None = None) -> DataFram
     df = lines
     if objects is not None:
         ids = objects.select("object_id").distinct()
-        df = df.join(ids, "object_id", "left_semi")
+        df = df.join(broadcast_if_small(ids), "object_id", "left_semi")
     return df.select("object_id", "line_no", "line", clean_text("line").alias("text")).where(F.col("text") != "")
 
 
@@ -168,12 +172,14 @@ def headers_and_rows(lines: DataFrame, objects: DataFrame | None = None, keep_li
     unquoted fields) and ``names`` (trimmed, lower-case).
     ``rows``: ``object_id, line_no, text, fields, n_fields`` for every data
     line, joined with its object's ``header`` and ``names`` unless
-    ``with_header`` is false.
+    ``with_header`` is false. The headers are stored first: there is one per
+    object, so the lines rarely need a shuffle to meet them.
     """
-    cleaned = object_lines(lines, objects)
-    headers = object_headers(cleaned)
-    joined = (cleaned if keep_line else cleaned.drop("line")).join(
-        headers.select("object_id", "header_line_no", *(["header", "names"] if with_header else [])), "object_id")
+    checkpoint_root(lines.sparkSession)
+    headers = object_headers(object_lines(lines, objects)).checkpoint()
+    cleaned = object_lines(lines)
+    found = headers.select("object_id", "header_line_no", *(["header", "names"] if with_header else []))
+    joined = (cleaned if keep_line else cleaned.drop("line")).join(broadcast_if_small(found), "object_id")
     rows = (joined.where(F.col("line_no") > F.col("header_line_no"))
             .withColumn("fields", split_fields("text"))
             .withColumn("n_fields", F.size("fields"))
