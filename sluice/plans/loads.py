@@ -170,7 +170,7 @@ def load_all_once(spark: SparkSession, objects: DataFrame, lines: DataFrame, tab
     Objects that an earlier run has loaded or rejected are left out.
     """
     listed = L.list_objects(objects, bucket, prefix).select("object_id", "name")
-    listed = _not_recorded(_not_recorded(listed, table, "source_object_id"), rejects, "object_id")
+    listed = not_recorded(not_recorded(listed, table, "source_object_id"), rejects, "object_id")
     checked = CheckedObjects(listed, lines, C.STUDENT_COLUMNS)
     bad = checked.verdicts.where(~F.col("valid")).join(listed, "object_id").select("object_id", "name", "reason").checkpoint()
     append_table(checked.valid_rows().withColumnRenamed("object_id", "source_object_id")
@@ -178,7 +178,7 @@ def load_all_once(spark: SparkSession, objects: DataFrame, lines: DataFrame, tab
     append_table(bad, rejects)
 
 
-def _not_recorded(objects: DataFrame, table: str, column: str) -> DataFrame:
+def not_recorded(objects: DataFrame, table: str, column: str) -> DataFrame:
     """The objects whose id is not yet in ``column`` of ``table``."""
     spark = objects.sparkSession
     if not spark.catalog.tableExists(table):
@@ -229,7 +229,7 @@ def upsert_exports(spark: SparkSession, objects: DataFrame, lines: DataFrame, ta
     merged = rows.groupBy("user_id").agg(F.max_by(F.struct(*cols), order).alias("_w")).select("_w.*")
     replace_table(merged, table)  # writes a new version, so the old one can be read meanwhile
     bad = checked.verdicts.where(~F.col("valid")).join(exports, "object_id").select("object_id", "name", "reason")
-    append_table(_not_recorded(bad, skipped, "object_id").checkpoint(), skipped)
+    append_table(not_recorded(bad, skipped, "object_id").checkpoint(), skipped)
 
 
 # Column types by header name for line checks; other names are text.

@@ -8,7 +8,7 @@ import pytest
 from tests.compare import assert_same
 from tests.conftest import data_root
 from sluice.operators.tables import fresh_database
-from sluice.plans import history, landing, loads, operations, quality, reports, requests
+from sluice.plans import history, intake, landing, loads, operations, quality, reports, requests
 
 
 
@@ -95,6 +95,8 @@ CASES = [
     ("workflow_failure_streaks", operations.workflow_failure_streaks_job, operations.WORKFLOW_FAILURE_STREAKS_CHECK_SQL),
     ("clean_student_habits", quality.clean_student_habits, quality.CLEAN_STUDENT_HABITS_CHECK_SQL),
     ("daily_habit_report", reports.daily_habit_report, reports.DAILY_HABITS_CHECK_SQL),
+    ("intake_landing_store", intake.intake_landing_store, intake.INTAKE_CHECK_SQL),
+    ("load_students_growing_table", intake.load_students_growing_table, intake.GROWING_TABLE_CHECK_SQL),
     ("salary_outlier_report", reports.salary_outlier_report, reports.SALARY_OUTLIERS_CHECK_SQL),
 ]
 
