@@ -64,6 +64,16 @@ def object_validity(objects: DataFrame, lines: DataFrame, columns=C.STUDENT_COLU
                       F.coalesce("data_lines", F.lit(0)).cast("bigint").alias("data_lines"))
 
 
+def lines_of(lines: DataFrame, objects: DataFrame, most: int = 1000) -> DataFrame:
+    """The lines of some objects, by a filter that reaches the scan: their ids, or the range of these if there are many."""
+    ids = objects.select("object_id").distinct()
+    few = [row["object_id"] for row in ids.limit(most + 1).collect()]
+    if len(few) <= most:
+        return lines.where(F.col("object_id").isin(few))
+    low, high = ids.agg(F.min("object_id"), F.max("object_id")).first()
+    return lines.where(F.col("object_id").between(low, high))
+
+
 def typed_object_rows(objects: DataFrame, lines: DataFrame, columns=C.STUDENT_COLUMNS) -> DataFrame:
     """``object_id, line_no`` and the typed columns of every data line."""
     _, rows = C.headers_and_rows(lines, objects, with_header=False)

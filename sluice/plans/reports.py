@@ -202,12 +202,21 @@ def dept_salary_summary(employees: DataFrame) -> DataFrame:
     return summary.join(medians, F.col("dept").eqNullSafe(F.col("of_dept")), "left").drop("of_dept")
 
 
+def current_salary_order() -> Column:
+    """Smallest for the latest update, then the greatest salary, then the smallest dept; a NULL is the lowest value.
+
+    Bits are inverted to turn the order of salaries: the least integer has no negative.
+    """
+    return F.struct((-F.unix_micros("updated_at")).alias("a"), F.col("salary").isNull().alias("b"), F.bitwise_not("salary").alias("c"),
+                    F.col("dept").isNotNull().alias("d"), F.col("dept").alias("e"))
+
+
 def current_row_order() -> Column:
     # latest updated_at; then greatest salary, smallest dept, smallest
     # full_name, latest hired_on -- a NULL is the lowest value each time.
     return F.struct(
         (-F.unix_micros("updated_at")).alias("a"),
-        F.col("salary").isNull().alias("b"), (-F.col("salary")).alias("c"),
+        F.col("salary").isNull().alias("b"), F.bitwise_not("salary").alias("c"),
         F.col("dept").isNotNull().alias("d"), F.col("dept").alias("e"),
         F.col("full_name").isNotNull().alias("f"), F.col("full_name").alias("g"),
         F.col("hired_on").isNull().alias("h"), (-F.unix_date("hired_on")).alias("i"),
@@ -235,17 +244,12 @@ def duplicate_employee_ids(employees: DataFrame) -> DataFrame:
     column: its number of distinct whole rows is 1.
     """
     cols = employees.columns
-    current_order = F.struct(
-        (-F.unix_micros("updated_at")).alias("a"),
-        F.col("salary").isNull().alias("b"), (-F.col("salary")).alias("c"),
-        F.col("dept").isNotNull().alias("d"), F.col("dept").alias("e"),
-    )
     per_row = employees.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     out = per_row.groupBy("user_id").agg(
         F.sum("_n").alias("row_count"),
         F.countDistinct("salary").alias("distinct_salaries"),
         (F.count(F.lit(1)) == 1).alias("exact_copies"),
-        F.min_by(F.struct("salary", "dept"), current_order).alias("_cur"),
+        F.min_by(F.struct("salary", "dept"), current_salary_order()).alias("_cur"),
     )
     return (out.where(F.col("row_count") >= 2)
             .select("user_id", F.col("row_count").cast("bigint"), F.col("distinct_salaries").cast("bigint"),
