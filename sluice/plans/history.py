@@ -15,7 +15,7 @@ from ..operators.relational import nearest_value, newest_per_key
 from ..sources import csv_text as C
 from ..sources.dataset import read_table
 from .landing import BUCKET
-from .loads import _EMPLOYEE_VALIDITY, _PARSED_CTE, EMPLOYEE_FIXED_NAME, _duck_typed, object_validity, typed_object_rows
+from .loads import _EMPLOYEE_VALIDITY, _PARSED_CTE, EMPLOYEE_FIXED_NAME, _duck_typed, CheckedObjects
 from .reports import current_row_order
 
 RECORD = ["full_name", "dept", "salary", "hired_on"]
@@ -42,11 +42,11 @@ def refresh_changes(objects: DataFrame, lines: DataFrame, bucket: str = BUCKET,
     last line of a user counts.
     """
     versions = objects.where((F.col("bucket") == bucket) & (F.col("name") == name)).select("object_id", "updated_at")
-    valid = object_validity(versions, lines, C.EMPLOYEE_COLUMNS).where("valid")
+    checked = CheckedObjects(versions, lines, C.EMPLOYEE_COLUMNS)
     in_order = Window.partitionBy(F.lit(name)).orderBy("updated_at", "object_id")  # one row per version
-    versions = versions.join(valid, "object_id").select(
+    versions = versions.join(checked.verdicts.where("valid"), "object_id").select(
         "object_id", F.lag("object_id").over(in_order).alias("previous"), F.lead("object_id").over(in_order).alias("next"))
-    people = typed_object_rows(versions, lines, C.EMPLOYEE_COLUMNS).where("user_id is not null")
+    people = checked.valid_rows().where("user_id is not null")
     people = people.groupBy("object_id", "user_id").agg(F.max_by(F.struct(*RECORD), "line_no").alias("record"))
     # A record is the new one in its own version and the old one in the next.
     roles = F.array(F.struct(F.when(F.col("previous").isNotNull(), F.col("object_id")).alias("version"), F.lit(True).alias("new")),

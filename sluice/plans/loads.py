@@ -49,13 +49,13 @@ def schema_of(columns) -> T.StructType:
     return T.StructType([T.StructField(n, T._parse_datatype_string(t), True) for n, t in columns])
 
 
-def object_validity(objects: DataFrame, lines: DataFrame, columns=C.STUDENT_COLUMNS) -> DataFrame:
+def object_validity(objects: DataFrame, lines: DataFrame, columns=C.STUDENT_COLUMNS, headers: DataFrame | None = None) -> DataFrame:
     """Validity of each object in ``objects`` for a positional load.
 
     ``object_id, valid, reason, data_lines``; an object without any line
     is invalid with reason ``no_content``.
     """
-    headers, rows = C.headers_and_rows(lines, objects, with_header=False)
+    headers, rows = C.headers_and_rows(lines, objects, with_header=False, headers=headers)
     v = C.validate_objects(headers, rows, columns)
     ids = objects.select("object_id").distinct()
     out = ids.join(v, "object_id", "left")  # both sides: one row per object
@@ -74,12 +74,6 @@ def lines_of(lines: DataFrame, objects: DataFrame, most: int = 1000) -> DataFram
     return lines.where(F.col("object_id").between(low, high))
 
 
-def typed_object_rows(objects: DataFrame, lines: DataFrame, columns=C.STUDENT_COLUMNS) -> DataFrame:
-    """``object_id, line_no`` and the typed columns of every data line."""
-    _, rows = C.headers_and_rows(lines, objects, with_header=False)
-    return C.typed_rows(rows, columns)
-
-
 class CheckedObjects:
     """Several objects' verdicts, and the rows of the valid ones.
 
@@ -91,10 +85,13 @@ class CheckedObjects:
     def __init__(self, objects: DataFrame, lines: DataFrame, columns=C.STUDENT_COLUMNS):
         checkpoint_root(objects.sparkSession)
         self._lines, self._columns = lines, columns
-        self.verdicts = object_validity(objects, lines, columns).checkpoint()
+        self._headers = C.object_headers(lines, objects).checkpoint()
+        self.verdicts = object_validity(objects, lines, columns, self._headers).checkpoint()
 
     def valid_rows(self) -> DataFrame:
-        return typed_object_rows(self.verdicts.where("valid"), self._lines, self._columns)
+        """``object_id, line_no`` and the typed columns of every data line of the valid objects."""
+        valid = self._headers.join(self.verdicts.where("valid").select("object_id"), "object_id", "left_semi")
+        return C.typed_rows(C.headers_and_rows(self._lines, with_header=False, headers=valid)[1], self._columns)
 
 
 def checked_rows(lines: DataFrame, pick: dict, columns) -> tuple[DataFrame, dict]:
@@ -338,7 +335,7 @@ def header_drift(objects: DataFrame, lines: DataFrame, bucket: str = BUCKET,
     """Each listed object's header against its prefix's expected columns."""
     expected = expected or EXPECTED_HEADERS
     listed = L.candidates(objects, bucket, list(expected)).where(L.is_live()).select("object_id", "name")
-    headers = C.object_headers(C.object_lines(lines, listed))
+    headers = C.object_headers(lines, listed)
     want = None
     for prefix, cols in expected.items():
         arr = F.array(*[F.lit(c) for c in cols])

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.joins import broadcast_if_small
+from ..operators.joins import broadcast_if_small, spread
 from ..session import checkpoint_root
 
 # One CSV field: a fully quoted field followed by a comma or the end, or
@@ -140,32 +140,28 @@ def value_ok(v, dtype: str) -> Column:
 
 # ------------------------------------------------------ object structure
 
-def object_lines(lines: DataFrame, objects: DataFrame | None = None) -> DataFrame:
-    """Cleaned, non-empty lines; restricted to ``objects`` (by object_id).
+def object_lines(lines: DataFrame) -> DataFrame:
+    """Cleaned, non-empty lines: ``object_id, line_no, line`` (as stored) and ``text`` (cleaned)."""
+    return lines.select("object_id", "line_no", "line", clean_text("line").alias("text")).where(F.col("text") != "")
 
-    Returns ``object_id, line_no, line`` (as stored) and ``text`` (cleaned).
-    """
-    df = lines
-    if objects is not None:
-        ids = objects.select("object_id").distinct()
-        df = df.join(broadcast_if_small(ids), "object_id", "left_semi")
-    return df.select("object_id", "line_no", "line", clean_text("line").alias("text")).where(F.col("text") != "")
 
-
-def object_headers(cleaned: DataFrame) -> DataFrame:
-    """The header of each object, from its cleaned lines.
+def object_headers(lines: DataFrame, objects: DataFrame | None = None) -> DataFrame:
+    """The header of each object: its first line that isn't empty once cleaned.
 
     Found by a partial aggregation, so an object holding a large share of
-    all lines does not land in one task.
+    all lines does not land in one task. Only the headers are cleaned.
     """
-    return (cleaned.groupBy("object_id")
-            .agg(F.min_by("text", "line_no").alias("header_text"), F.min("line_no").alias("header_line_no"))
+    if objects is not None:
+        lines = lines.join(broadcast_if_small(objects.select("object_id").distinct()), "object_id", "left_semi")
+    return (lines.where(~F.col("line").isin("", "\r", "\ufeff", "\ufeff\r")).groupBy("object_id")
+            .agg(F.min_by("line", "line_no").alias("header_text"), F.min("line_no").alias("header_line_no"))
+            .withColumn("header_text", clean_text("header_text"))
             .withColumn("header", split_fields("header_text"))
             .withColumn("names", header_names("header")))
 
 
 def headers_and_rows(lines: DataFrame, objects: DataFrame | None = None, keep_line: bool = False,
-                     with_header: bool = True) -> tuple[DataFrame, DataFrame]:
+                     with_header: bool = True, headers: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Split cleaned lines into one header per object and the data rows.
 
     ``headers``: ``object_id, header_line_no, header_text, header`` (raw
@@ -173,11 +169,13 @@ def headers_and_rows(lines: DataFrame, objects: DataFrame | None = None, keep_li
     ``rows``: ``object_id, line_no, text, fields, n_fields`` for every data
     line, joined with its object's ``header`` and ``names`` unless
     ``with_header`` is false. The headers are stored first: there is one per
-    object, so the lines rarely need a shuffle to meet them.
+    object, so the lines rarely need a shuffle to meet them. ``headers`` that
+    an earlier call has stored can be given instead of ``objects``.
     """
-    checkpoint_root(lines.sparkSession)
-    headers = object_headers(object_lines(lines, objects)).checkpoint()
-    cleaned = object_lines(lines)
+    if headers is None:
+        checkpoint_root(lines.sparkSession)
+        headers = object_headers(lines, objects).checkpoint()
+    cleaned = object_lines(spread(lines))
     found = headers.select("object_id", "header_line_no", *(["header", "names"] if with_header else []))
     joined = (cleaned if keep_line else cleaned.drop("line")).join(broadcast_if_small(found), "object_id")
     rows = (joined.where(F.col("line_no") > F.col("header_line_no"))
