@@ -21,6 +21,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -127,19 +128,23 @@ class Pieces:
         suffixes = np.argsort(rank[:len(codes)], kind="stable")
         keys = four[np.minimum(suffixes[:, None] + np.arange(0, _LONG, 4), n - 1)]
 
+        first = keys[:, 0].copy()
+
         def before(filler: int) -> np.ndarray:
             """How many suffixes sort before each piece followed by ``filler``."""
             full = np.where(np.arange(_LONG) < self.lengths[:, None], self.codes, filler)
             wanted = full[:, 0::4] << 3 * _BITS | full[:, 1::4] << 2 * _BITS | full[:, 2::4] << _BITS | full[:, 3::4]
-            low, high = np.zeros(len(wanted), np.int64), np.full(len(wanted), len(suffixes))
-            while (low < high).any():
-                middle = (low + high) // 2
-                found = keys[np.minimum(middle, len(keys) - 1)]
-                differs = found != wanted
-                at = differs.argmax(axis=1)
-                rows = np.arange(len(wanted))
-                less = differs.any(axis=1) & (found[rows, at] < wanted[rows, at]) & (low < high)
-                low, high = np.where(less, middle + 1, low), np.where(less | (low >= high), high, middle)
+            # The first four characters narrow the search; what is left differs later.
+            low, high = (np.searchsorted(first, wanted[:, 0], side) for side in ("left", "right"))
+            rows = np.flatnonzero(low < high)
+            while len(rows):
+                middle = (low[rows] + high[rows]) // 2
+                found, sought = keys[middle], wanted[rows]
+                at = (found != sought).argmax(axis=1)
+                each = np.arange(len(rows))
+                less = found[each, at] < sought[each, at]
+                low[rows[less]], high[rows[~less]] = middle[less] + 1, middle[~less]
+                rows = rows[low[rows] < high[rows]]
             return low
 
         low, high = before(0), before((1 << _BITS) - 1)
@@ -167,17 +172,21 @@ class Pieces:
         begin, piece, end = begin[order], piece[order], end[order]
         best = np.full(len(codes) + 1, _OPEN)
         best[starts] = _START
-        seen = np.full(1 << 20, -1), np.zeros(1 << 20, bool)  # pairs already judged, by their low bits
         for low, high in _steps(depth[order]):
             previous, now = best[begin[low:high]], piece[low:high]
             fits = previous != _OPEN
             ask = np.flatnonzero((previous >= 0) & (previous < len(self.ids)) & (now < len(self.ids)))
-            fits[ask] = self._judge(previous[ask], now[ask], *seen)
+            fits[ask] = self._judge(previous[ask], now[ask])
             best[end[low:high][fits]] = now[fits]
         return self._read_back(points, starts, ends, best)
 
-    def _judge(self, a: np.ndarray, b: np.ndarray, pairs: np.ndarray, apart: np.ndarray) -> np.ndarray:
-        pair = a * len(self.ids) + b
+    @cached_property
+    def _judged(self) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs that were judged lately, by a hash, and whether they stay apart."""
+        return np.full(1 << 20, -1), np.zeros(1 << 20, bool)
+
+    def _judge(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        (pairs, apart), pair = self._judged, a * len(self.ids) + b
         slot = (pair * 0x9E3779B1 >> 12) & (len(pairs) - 1)
         new = np.unique(pair[pairs[slot] != pair])
         if len(new):
@@ -232,13 +241,20 @@ class Pieces:
         return np.array([self.runs[k] for k in run], "<i4").tobytes()
 
     def encode(self, texts: list[str], known: dict[str, bytes]) -> list[np.ndarray]:
-        """The pieces of each text. ``known`` keeps the encodings of words between calls."""
+        """The pieces of each text.
+
+        ``known`` keeps the encodings of words between calls. Once it is full, only words that are still in use stay.
+        """
         breaks = re.escape(self.breaks)
         single = re.compile(rf" ?[^ {breaks}]+|[ {breaks}]")
         spaced = re.compile(rf" +(?= [^ {breaks}])| ?[^ {breaks}]+|[{breaks or ' '}]| +")
         texts = [f" {text.replace(MARK, ' ')}" if text else "" for text in texts]
         split = [(spaced if "  " in text else single).findall(text) for text in texts]
-        new = [w for w in set().union(*split) if w not in known and w.strip(" ")]
+        used = set().union(*split)
+        if len(known) > WORDS_KEPT:
+            for word in known.keys() - used:
+                del known[word]
+        new = [w for w in used if w not in known and w.strip(" ")]
         known.update(zip(new, self.encode_words(new) if new else []))
         known[" "] = one = self.spaces(1)
         result = []
@@ -296,8 +312,6 @@ def encoded(text: Column, pieces: Pieces) -> Column:
         known: dict[str, bytes] = {}
         for batch in batches:
             for texts in _portions([text or "" for text in batch]):
-                if len(known) > WORDS_KEPT:
-                    known.clear()
                 ids = pieces.encode(texts, known)
                 yield pd.DataFrame({"ids": ids, "restored": [pieces.decode(i) == text for i, text in zip(ids, texts)]})
     return of_batch(text)
