@@ -18,8 +18,9 @@ count again. Without near words a word is its own root.
 from __future__ import annotations
 
 import re
-from collections import Counter
+import string
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -32,17 +33,19 @@ WORD = re.compile("[A-Za-zÀ-ÿ]+")
 MIN_LETTERS, MIN_COUNT = 5, 3
 FORM_RATIO = 2  # a form occurs at least so many times as often as its variant
 TILE_WORDS = 2048
-_CHUNK_WORDS = 512  # small blocks are multiplied together
-_HELD_WORDS = 500_000  # distinct words that a task counts before it sends them on
+_CHUNK_WORDS = 256  # small blocks are multiplied together
+_ROWS_HELD = 4_000  # rows whose letter counts a task holds at once, besides those of an unfinished block
 
 # Frequent letters come first, so that each class gets some of them.
 _LETTERS = "etaoinshrdlucmfwypvbgkqjxz" + "".join(map(chr, range(0xC0, 0x100)))
 _CLASSES = 4
 _SETS = [(0, 1), (2, 3), (0, 2), (1, 3), (0, 3), (1, 2)]  # the first two suffice for an inserted letter
 _INSERTION_SETS = 2
-_CLASS_OF = np.zeros(256, np.int64)
-_CLASS_OF[[ord(letter) for letter in _LETTERS]] = np.arange(len(_LETTERS)) % _CLASSES
-_WEIGHTS = np.random.default_rng(1).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
+_PLACES = np.zeros(256, np.int64)
+_PLACES[[ord(letter) for letter in _LETTERS]] = np.arange(len(_LETTERS))
+# Random weights, by letter and class, whose sums tell letter counts apart.
+_WEIGHTS = np.zeros((len(_LETTERS), _CLASSES), np.uint64)
+_WEIGHTS[np.arange(len(_LETTERS)), np.arange(len(_LETTERS)) % _CLASSES] = np.random.default_rng(1).integers(1, 1 << 63, len(_LETTERS))
 
 
 def lower_ascii(text: str) -> str:
@@ -50,43 +53,32 @@ def lower_ascii(text: str) -> str:
     return text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
 
 
-def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    counts = Counter()
-    for batch in batches:
-        for text in batch["text"]:
-            counts.update(WORD.findall(lower_ascii(text)))
-            if len(counts) > _HELD_WORDS:
-                yield pd.DataFrame(counts.items(), columns=["word", "n"])
-                counts.clear()
-    yield pd.DataFrame(counts.items(), columns=["word", "n"])
-
-
 def count_words(docs: DataFrame) -> DataFrame:
-    """``word`` and ``n``, its occurrences in all texts."""
-    counts = docs.where("text IS NOT NULL").select("text").mapInPandas(_count, "word string, n long")
-    return counts.groupBy("word").agg(F.sum("n").alias("n"))
+    """``word`` and ``n``, its occurrences in all texts; counted where the texts are read, before any shuffle."""
+    text = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    words = docs.select(F.explode(F.regexp_extract_all(text, F.lit(WORD.pattern), 0)).alias("word"))
+    return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
 def _letter_counts(words: list[bytes]) -> np.ndarray:
     """How often each word has each letter, a row for each word."""
     sizes = np.fromiter(map(len, words), np.int64, len(words))
-    letters = np.frombuffer(b"".join(words), np.uint8)
-    places = np.repeat(np.arange(len(words)) * 256, sizes) + letters
-    return np.bincount(places, minlength=256 * len(words)).reshape(-1, 256)
+    letters = _PLACES[np.frombuffer(b"".join(words), np.uint8)]
+    letters += np.repeat(np.arange(len(words)) * len(_LETTERS), sizes)
+    return np.bincount(letters, minlength=len(_LETTERS) * len(words)).reshape(-1, len(_LETTERS))
 
 
 def _signatures(counts: np.ndarray) -> np.ndarray:
     """A hash of the letter counts in each class, a column for each class."""
-    weighted = counts.astype(np.uint64) * _WEIGHTS
-    return np.stack([weighted[:, _CLASS_OF == part].sum(axis=1, dtype=np.uint64) for part in range(_CLASSES)], axis=1)
+    return counts.astype(np.uint64) @ _WEIGHTS
 
 
 def _deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Each word once for every block that it belongs to."""
     mixed = np.uint64(0x9E3779B97F4A7C15)
     for batch in batches:
-        for begin in range(0, len(batch), 10_000):
-            part = batch.iloc[begin:begin + 10_000]
+        for begin in range(0, len(batch), 2_000):
+            part = batch.iloc[begin:begin + 2_000]
             words = [word.encode("latin-1") for word in part["word"]]
             prints = _signatures(_letter_counts(words))
             size = np.fromiter(map(len, words), np.uint64, len(words))
@@ -109,53 +101,69 @@ def one_edit(one: list[bytes], other: list[bytes]) -> np.ndarray:
     return np.where(same_size, differ.sum(axis=1) == 1, inserted)
 
 
-def near_words(chunk: pd.DataFrame) -> pd.DataFrame:
-    """For each word of some blocks how many of the others are near, and the most frequent of those.
-
-    Words that meet in several blocks are compared in the first of them only.
-    """
-    words = [word.encode("latin-1") for word in chunk["word"]]
-    counts = _letter_counts(words)
-    prints, sizes = _signatures(counts), counts.sum(axis=1)
-    exact = np.float32 if sizes.max() < 4096 else np.float64  # products of counts must stay whole numbers
-    letters = counts[:, counts.any(axis=0)].astype(exact)
-    squares = (letters * letters).sum(axis=1)
-    distances = squares[:, None] + squares - 2 * (letters @ letters.T)
-    unit, longer, tile = (chunk[name].to_numpy() for name in ("unit", "longer", "tile"))
-    i, j = np.nonzero(np.triu(distances <= 2, 1))
-    across = chunk["across"].to_numpy()[i]
-    fits = (unit[i] == unit[j]) & ~(longer[i] & longer[j]) & (~across | (tile[i] != tile[j]))
-    i, j = i[fits], j[fits]
-    i, j = np.where(sizes[i] > sizes[j], j, i), np.where(sizes[i] > sizes[j], i, j)
-    agree = np.stack([(prints[i][:, pair] == prints[j][:, pair]).all(axis=1) for pair in map(list, _SETS)], axis=1)
-    agree[:, _INSERTION_SETS:] &= (sizes[i] == sizes[j])[:, None]
-    first = agree.argmax(axis=1) == chunk["chosen"].to_numpy()[i] if len(i) else np.zeros(0, bool)
-    i, j = i[first], j[first]
-    step = max(1, (1 << 22) // (int(sizes.max()) + 1))
-    near = [one_edit([words[x] for x in i[at:at + step]], [words[x] for x in j[at:at + step]]) for at in range(0, len(i), step)]
-    near = np.concatenate([np.zeros(0, bool), *near])
-    word, form = np.append(i[near], j[near]), np.append(j[near], i[near])
-    n, text = chunk["n"].to_numpy(), chunk["word"].to_numpy()
-    found = pd.DataFrame({"word": text[word], "form": text[form], "form_n": n[form]})
-    best = found.sort_values(["word", "form_n", "form"], ascending=[True, False, True]).drop_duplicates("word")
-    return best.assign(n_near=best["word"].map(found["word"].value_counts()).astype("int64"))
+class _Rows:
+    """Rows of words in blocks, with the letter counts that comparisons need."""
+
+    def __init__(self, rows: pd.DataFrame) -> None:
+        self.unit, self.across, self.tile, self.chosen, self.longer = (
+            rows[name].to_numpy() for name in ("unit", "across", "tile", "chosen", "longer"))
+        self.words = [word.encode("latin-1") for word in rows["word"]]
+        counts = _letter_counts(self.words)
+        self.prints, self.sizes = _signatures(counts), counts.sum(axis=1)
+        exact = np.float32 if self.sizes.max(initial=0) < 4096 else np.float64  # products of counts must stay whole numbers
+        letters = counts[:, counts.any(axis=0)].astype(exact)
+        half, one = (letters * letters).sum(axis=1, keepdims=True) / 2, np.ones((len(letters), 1), exact)
+        # The product of a left and a right row is minus half their squared distance.
+        self.left, self.right = np.hstack([letters, -half, one]), np.hstack([letters, one, -half])
+
+    def near(self, begin: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of near words in some whole blocks; words that meet in several blocks are near in the first only."""
+        products = self.left[begin:end] @ self.right[begin:end].T
+        unit = self.unit[begin:end]
+        i, j = np.divmod(np.flatnonzero((products >= -1) & (unit[:, None] == unit)), end - begin)
+        i, j = i[i < j] + begin, j[i < j] + begin
+        fits = ~(self.longer[i] & self.longer[j]) & (~self.across[i] | (self.tile[i] != self.tile[j]))
+        i, j = i[fits], j[fits]
+        swap = self.sizes[i] > self.sizes[j]
+        i, j = np.where(swap, j, i), np.where(swap, i, j)
+        same, replaced = self.prints[i] == self.prints[j], self.sizes[i] == self.sizes[j]
+        first = np.ones(len(i), bool)
+        for chosen, (one, other) in enumerate(_SETS):
+            meet = same[:, one] & same[:, other] & (replaced | (chosen < _INSERTION_SETS))
+            first &= ~meet | (self.chosen[i] <= chosen)
+        i, j = i[first], j[first]
+        step = max(1, (1 << 22) // (int(self.sizes[begin:end].max()) + 1))
+        near = [one_edit([self.words[x] for x in i[at:at + step]], [self.words[x] for x in j[at:at + step]]) for at in range(0, len(i), step)]
+        near = np.concatenate([np.zeros(0, bool), *near])
+        return i[near], j[near]
+
+
+def _best(rows: pd.DataFrame, pairs: list[tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
+    """How many near words each word has among the pairs, and the most frequent of them."""
+    i, j = (np.concatenate([np.zeros(0, np.int64), *side]) for side in (zip(*pairs) if pairs else ([], [])))
+    word, form = rows["word"].to_numpy(), rows["n"].to_numpy()
+    found = pd.DataFrame({"word": word[np.append(i, j)], "form": word[np.append(j, i)], "form_n": form[np.append(j, i)]})
+    found = found.sort_values(["form_n", "form"], ascending=[False, True])
+    return found.groupby("word", as_index=False, sort=False).agg(form=("form", "first"), form_n=("form_n", "first"), n_near=("form", "size"))
 
 
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Near words within the blocks of a partition, which come one after the other."""
     held = None
-    for batch in batches:
-        held = batch if held is None else pd.concat([held, batch], ignore_index=True)
-        units = held["unit"].to_numpy()
-        starts = np.flatnonzero(np.diff(units, prepend=~units[:1]))
-        begin = 0
-        for end in starts[1:]:  # the last block may go on in the next batch
-            if end - begin >= _CHUNK_WORDS:
-                yield near_words(held.iloc[begin:end])
+    parts = (batch.iloc[at:at + _ROWS_HELD] for batch in batches for at in range(0, len(batch), _ROWS_HELD))
+    for batch in chain(parts, [None]):
+        if batch is not None:
+            held = batch if held is None else pd.concat([held, batch], ignore_index=True)
+        if held is None or not len(held):
+            continue
+        rows, pairs, begin = _Rows(held), [], 0
+        ends = np.flatnonzero(rows.unit[1:] != rows.unit[:-1]) + 1  # the last block may go on in the next batch
+        for end in ends if batch is not None else [*ends, len(held)]:
+            if end - begin >= _CHUNK_WORDS or end == len(held):
+                pairs.append(rows.near(begin, end))
                 begin = end
+        yield _best(held, pairs)
         held = held.iloc[begin:]
-    if held is not None and len(held):
-        yield near_words(held)
 
 
 def near_words_of(words: DataFrame) -> DataFrame:
