@@ -85,7 +85,7 @@ class CheckedObjects:
     def __init__(self, objects: DataFrame, lines: DataFrame, columns=C.STUDENT_COLUMNS):
         checkpoint_root(objects.sparkSession)
         self._lines, self._columns = lines, columns
-        self._headers = C.object_headers(lines, objects).checkpoint()
+        self._headers = C.stored_headers(lines, objects)
         self.verdicts = object_validity(objects, lines, columns, self._headers).checkpoint()
 
     def valid_rows(self) -> DataFrame:
@@ -279,12 +279,13 @@ def quarantine_lines(spark: SparkSession, objects: DataFrame, lines: DataFrame,
     write_branches(judged, {"accepted": (accepted, verdicts.drop("reason").schema), "quarantine": (quarantine, verdicts.schema)})
 
 
-def parse_lines(objects: DataFrame, lines: DataFrame, columns=C.STUDENT_COLUMNS) -> DataFrame:
+def parse_lines(objects: DataFrame, lines: DataFrame, columns=C.STUDENT_COLUMNS, headers: DataFrame | None = None) -> DataFrame:
     """Typed rows mapped by header name (case-insensitive), with a bad-value count.
 
-    Lines whose field count differs from the header's are left out.
+    Lines whose field count differs from the header's are left out. With the
+    objects' stored ``headers`` the lines need no shuffle.
     """
-    _, rows = C.headers_and_rows(lines, objects)
+    _, rows = C.headers_and_rows(lines, objects, headers=headers, measure=headers is not None)
     rows = rows.where(F.col("n_fields") == F.size("header"))
     typed, bad = [], []
     for n, t in columns:
@@ -423,7 +424,7 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str, database: str | Non
 def parse_student_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     objects, lines = _inputs(spark, data_dir)
     listed = L.list_objects(objects, BUCKET, STUDENT_PREFIX).select("object_id")
-    return parse_lines(listed, lines, C.STUDENT_COLUMNS)
+    return parse_lines(listed, lines, C.STUDENT_COLUMNS, C.stored_headers(lines, listed))
 
 
 def infer_object_schemas(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -145,14 +145,15 @@ def object_lines(lines: DataFrame) -> DataFrame:
     return lines.select("object_id", "line_no", "line", clean_text("line").alias("text")).where(F.col("text") != "")
 
 
-def object_headers(lines: DataFrame, objects: DataFrame | None = None) -> DataFrame:
+def object_headers(lines: DataFrame, objects: DataFrame | None = None, measure: bool = True) -> DataFrame:
     """The header of each object: its first line that isn't empty once cleaned.
 
     Found by a partial aggregation, so an object holding a large share of
     all lines does not land in one task. Only the headers are cleaned.
     """
     if objects is not None:
-        lines = lines.join(broadcast_if_small(objects.select("object_id").distinct()), "object_id", "left_semi")
+        ids = objects.select("object_id").distinct()
+        lines = lines.join(broadcast_if_small(ids) if measure else ids, "object_id", "left_semi")
     return (lines.where(~F.col("line").isin("", "\r", "\ufeff", "\ufeff\r")).groupBy("object_id")
             .agg(F.min_by("line", "line_no").alias("header_text"), F.min("line_no").alias("header_line_no"))
             .withColumn("header_text", clean_text("header_text"))
@@ -160,8 +161,15 @@ def object_headers(lines: DataFrame, objects: DataFrame | None = None) -> DataFr
             .withColumn("names", header_names("header")))
 
 
+def stored_headers(lines: DataFrame, objects: DataFrame | None = None) -> DataFrame:
+    """``object_headers``, computed once."""
+    checkpoint_root(lines.sparkSession)
+    return object_headers(lines, objects).checkpoint()
+
+
 def headers_and_rows(lines: DataFrame, objects: DataFrame | None = None, keep_line: bool = False,
-                     with_header: bool = True, headers: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+                     with_header: bool = True, headers: DataFrame | None = None,
+                     measure: bool = True) -> tuple[DataFrame, DataFrame]:
     """Split cleaned lines into one header per object and the data rows.
 
     ``headers``: ``object_id, header_line_no, header_text, header`` (raw
@@ -170,14 +178,14 @@ def headers_and_rows(lines: DataFrame, objects: DataFrame | None = None, keep_li
     line, joined with its object's ``header`` and ``names`` unless
     ``with_header`` is false. The headers are stored first: there is one per
     object, so the lines rarely need a shuffle to meet them. ``headers`` that
-    an earlier call has stored can be given instead of ``objects``.
+    an earlier call has stored can be given instead of ``objects``. Without
+    ``measure`` no job runs here, and execution decides how the lines meet them.
     """
     if headers is None:
-        checkpoint_root(lines.sparkSession)
-        headers = object_headers(lines, objects).checkpoint()
+        headers = stored_headers(lines, objects) if measure else object_headers(lines, objects, measure=False)
     cleaned = object_lines(spread(lines))
     found = headers.select("object_id", "header_line_no", *(["header", "names"] if with_header else []))
-    joined = (cleaned if keep_line else cleaned.drop("line")).join(broadcast_if_small(found), "object_id")
+    joined = (cleaned if keep_line else cleaned.drop("line")).join(broadcast_if_small(found) if measure else found, "object_id")
     rows = (joined.where(F.col("line_no") > F.col("header_line_no"))
             .withColumn("fields", split_fields("text"))
             .withColumn("n_fields", F.size("fields"))

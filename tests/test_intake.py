@@ -59,7 +59,7 @@ def test_branches_are_written_in_one_pass(spark):
 
 def test_lines_are_not_shuffled_to_meet_their_headers(spark):
     objects, lines = store(spark, FILES)
-    plan = plan_text(loads.parse_lines(objects.select("object_id"), lines))
+    plan = plan_text(loads.parse_lines(objects, lines, headers=csv_text.stored_headers(lines, objects)))
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
 
 
