@@ -13,7 +13,8 @@ the shared checkpoint folder, which must be mounted on all machines. Workers
 map the arrays into memory and look up whole batches by binary search, so a
 model may be larger than a worker's memory. The number of buckets follows the
 number of tokens, which bounds a bucket's memory. N-grams are looked up by
-64-bit hashes.
+their hashes. What follows a context is stored only where that is more than a
+single n-gram seen once; all other contexts are known as n-grams themselves.
 
 Null texts count as empty: their only token is the end. Documents with a null
 id are learned from. Repeated rows count as often as they occur. A corpus
@@ -27,21 +28,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.arrays import by_bucket, find, load, new_folder, save
+from sluice.llm.arrays import by_bucket, find, find_hashes, load, new_folder, save, save_hashes
 from sluice.llm.common import documents, materialise
 
 FOLDS, HELD_OUT_FOLD = 5, 1
 ORDER = 3  # words of the longest n-grams
 BUCKET_TOKENS = 2_000_000  # tokens whose counts one bucket adds up
 PORTION = 1 << 22  # characters of text tokenised together
+HELD_WORDS = 2_000_000  # distinct words that a task counts before it sends them
 
 _END = b"\n"  # no word contains it
 _COUNTS = "bucket int, keys binary, counts binary"
-_GRAMS = "bucket int, words binary, counts binary, ones array<long>"
+_GRAMS = "bucket int, n long, grams binary, ones array<long>"
 
 
 def _tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -107,7 +110,7 @@ class Model:
         return load(self.folder, name, bucket)
 
     def word_bucket(self, hashes: np.ndarray) -> np.ndarray:
-        """Buckets hold ranges of hashes, so words are numbered in the order of their hashes."""
+        """Buckets hold ranges of hashes; within a bucket frequent words have the lower numbers."""
         return ((hashes >> np.uint64(32)) * np.uint64(self.buckets) >> np.uint64(32)).astype(np.int64)
 
     def numbers(self, hashes: np.ndarray) -> np.ndarray:
@@ -115,7 +118,8 @@ class Model:
         result = np.full(len(hashes), -1)
         for bucket, rows in by_bucket(self.word_bucket(hashes)):
             found, at = find(self.array("words", bucket), hashes[rows])
-            result[rows[found]] = self.starts[bucket] + at[found]
+            if found.any():
+                result[rows[found]] = self.starts[bucket] + self.array("places", bucket)[at[found]]
         return result
 
     def of_words(self, name: str, numbers: np.ndarray) -> np.ndarray:
@@ -132,16 +136,16 @@ class Model:
         """The counts of n-grams of ``size`` words; zero for unseen ones."""
         result = np.zeros(len(keys), np.int64)
         for bucket, rows in by_bucket(self.context_bucket(contexts)):
-            found, at = find(self.array(f"grams{size}", bucket), keys[rows])
+            found, at = find_hashes(self.folder, f"grams{size}", bucket, keys[rows])
             if found.any():
                 result[rows[found]] = self.array(f"gram_counts{size}", bucket)[at[found]]
         return result
 
     def after(self, size: int, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The sum of the counts after each context, and how much of it is discounted."""
+        """The sum of the counts after each context, and how much of it is discounted; zeros where nothing is stored."""
         total, spare = np.zeros(len(contexts)), np.zeros(len(contexts))
         for bucket, rows in by_bucket(self.context_bucket(contexts)):
-            found, at = find(self.array(f"contexts{size}", bucket), contexts[rows])
+            found, at = find_hashes(self.folder, f"contexts{size}", bucket, contexts[rows])
             if found.any():
                 total[rows[found]] = self.array(f"totals{size}", bucket)[at[found]]
                 spare[rows[found]] = self.array(f"classes{size}", bucket)[at[found]] @ self.discounts[size][1:]
@@ -163,10 +167,22 @@ class Model:
         words = [w[order] for w in words]
         first = np.flatnonzero(np.concatenate([[True], np.any([w[1:] != w[:-1] for w in words], axis=0)]))
         counts, buckets = np.add.reduceat(counts[order], first), buckets[order][first]
-        words = [w[first].astype(np.uint32) for w in words]
-        rows = [(bucket, b"".join(w[at].tobytes() for w in words), counts[at].astype(np.uint32).tobytes(), None)
-                for bucket, at in by_bucket(buckets)]
-        return pd.DataFrame(rows, columns=["bucket", "words", "counts", "ones"])
+        table = np.array([*(w[first] for w in words), counts], np.uint32)
+        rows = [(bucket, len(at), _compressed(table[:, at]), None) for bucket, at in by_bucket(buckets)]
+        return pd.DataFrame(rows, columns=["bucket", "n", "grams", "ones"])
+
+
+def _compressed(table: np.ndarray) -> bytes:
+    """Rows of 32-bit numbers, the first row ascending: steps in place of its numbers, and bytes of like weight together."""
+    table = np.ascontiguousarray(np.concatenate([np.diff(table[:1], prepend=np.uint32(0)), table[1:]]))
+    return pa.compress(table.view(np.uint8).reshape(len(table), -1, 4).transpose(0, 2, 1).tobytes(), codec="zstd", asbytes=True)
+
+
+def _restored(data: bytes, rows: int, n: int) -> np.ndarray:
+    data = pa.decompress(data, 4 * rows * n, codec="zstd", asbytes=True)
+    table = np.frombuffer(data, np.uint8).reshape(rows, 4, n).transpose(0, 2, 1).copy().view(np.uint32)[..., 0]
+    table[0] = np.cumsum(table[0], dtype=np.uint32)
+    return table
 
 
 def _extended(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -195,8 +211,8 @@ def _narrow(values: np.ndarray) -> np.ndarray:
 
 
 def _gathered_grams(rows: pd.DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    words = [np.frombuffer(w, np.uint32).reshape(size, -1) for w in rows["words"]]
-    return np.concatenate(words, axis=1), np.frombuffer(b"".join(rows["counts"]), np.uint32).astype(np.int64)
+    table = np.concatenate([_restored(data, size + 1, n) for data, n in zip(rows["grams"], rows["n"])], axis=1)
+    return table[:-1], table[-1].astype(np.int64)
 
 
 def _ones(rows: pd.DataFrame, counts: np.ndarray, longer: int) -> list[int]:
@@ -228,16 +244,23 @@ def train(texts: DataFrame, folder: str, order: int = ORDER) -> Model:
     model = Model(folder, max(1, -(-size // (6 * BUCKET_TOKENS))), order)
 
     def word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        words, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in batches:
             for portion in _portions(batch["text"]):
                 hashes, places, _ = _tokens(portion)
-                counts = np.bincount(places, minlength=len(hashes))
-                yield _dealt(model.word_bucket(hashes), hashes, counts)
+                counts = np.concatenate([counts, np.bincount(places, minlength=len(hashes))])
+                words, counts = _added(np.concatenate([words, hashes]), counts)
+                if len(words) > HELD_WORDS:
+                    yield _dealt(model.word_bucket(words), words, counts)
+                    words, counts = words[:0], counts[:0]
+        yield _dealt(model.word_bucket(words), words, counts)
 
     def store_words(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         hashes, counts = _gathered(rows)
+        by_count = np.argsort(-counts, kind="stable")
         save(folder, "words", key[0], hashes)
-        save(folder, "word_counts", key[0], counts)
+        save(folder, "places", key[0], np.argsort(by_count).astype(np.uint32))
+        save(folder, "word_counts", key[0], _narrow(counts[by_count]))
         return pd.DataFrame({"bucket": [key[0]], "words": [len(hashes)], "tokens": [counts.sum()]})
 
     stored = _add_up(texts.mapInPandas(word_counts, _COUNTS), store_words, "bucket int, words long, tokens long").collect()
@@ -263,13 +286,16 @@ def train(texts: DataFrame, folder: str, order: int = ORDER) -> Model:
             by_key = np.argsort(keys)
             first = np.flatnonzero(np.concatenate([[True], np.diff(keys[by_key]) != 0]))
             counts, at = np.add.reduceat(counts[by_key], first), by_key[first]
-            save(folder, f"grams{size}", key[0], keys[at])
+            save_hashes(folder, f"grams{size}", key[0], keys[at])
             save(folder, f"gram_counts{size}", key[0], _narrow(counts))
-            contexts, place = np.unique(contexts[at], return_inverse=True)
-            save(folder, f"contexts{size}", key[0], contexts)
-            save(folder, f"totals{size}", key[0], _narrow(np.bincount(place, counts).astype(np.int64)))
-            classes = np.bincount(3 * place + _by_class(counts) - 1, minlength=3 * len(contexts))
-            save(folder, f"classes{size}", key[0], _narrow(classes).reshape(-1, 3))
+            contexts, example, place = np.unique(contexts[at], return_index=True, return_inverse=True)
+            totals = np.bincount(place, counts).astype(np.int64)
+            classes = np.bincount(3 * place + _by_class(counts) - 1, minlength=3 * len(contexts)).reshape(-1, 3)
+            end = model.numbers(_tokens([""])[0])[0]  # before a text's first word it is no n-gram of its own
+            stored = (totals > 1) | (words[-2, at[example]] == end)
+            save_hashes(folder, f"contexts{size}", key[0], contexts[stored])
+            save(folder, f"totals{size}", key[0], _narrow(totals[stored]))
+            save(folder, f"classes{size}", key[0], _narrow(classes[stored]))
             shorter = model.dealt(list(words[1:, at]), np.ones(len(at), np.int64))
             return shorter.assign(ones=[_ones(rows, counts, order - size)] + [None] * (len(shorter) - 1))
         return of_bucket
@@ -278,7 +304,7 @@ def train(texts: DataFrame, folder: str, order: int = ORDER) -> Model:
         words, counts = _gathered_grams(rows, 1)
         table = np.zeros(model.starts[key[0] + 1] - model.starts[key[0]], np.int64)
         np.add.at(table, words[0].astype(np.int64) - model.starts[key[0]], counts)
-        save(folder, "following", key[0], table)
+        save(folder, "following", key[0], _narrow(table))
         return pd.DataFrame({"followed": [table.sum()], "ones": [_ones(rows, table, order - 1)],
                              "classes": [np.bincount(_by_class(table), minlength=4).tolist()]})
 
@@ -311,16 +337,23 @@ def _scores(model: Model, texts: list[str]) -> pd.DataFrame:
     base = np.log10((counts + 0.5) / (model.tokens + 0.5 * (model.starts[-1] + 1)))
     chance = _word_scores(model, model.of_words("following", numbers).astype(np.int64))[places]
     words = _with_preceding(numbers[places], sizes, model.order, numbers[0])
+    begin = np.cumsum(sizes) - sizes
+    known = (counts > 0)[places]
     for size in range(2, model.order + 1):
         contexts = _key(words[-size:-1])
         _, first, inverse = np.unique(_extended(contexts, words[-1]), return_index=True, return_inverse=True)
         together = model.gram_counts(size, contexts[first], _extended(contexts[first], words[-1][first]))
-        seen = (together - model.discounts[size][_by_class(together)])[inverse]
+        together = together[inverse]
+        seen = together - model.discounts[size][_by_class(together)]
         distinct, inverse = np.unique(contexts, return_inverse=True)
         total, spare = (values[inverse] for values in model.after(size, distinct))
+        once = np.roll(known, 1)  # a known context without stored counts was followed once
+        once[begin] = False
+        once &= total == 0
+        total[once], spare[once] = 1, model.discounts[size][1]
+        known = together > 0
         chance = np.where(total > 0, (seen + spare * chance) / np.maximum(total, 1), chance)  # an unseen context tells nothing
     score = np.log10(chance)
-    begin = np.cumsum(sizes) - sizes
     return pd.DataFrame({
         "n_tokens": sizes, "n_known": np.add.reduceat((counts > 0).astype(np.int64)[places], begin),
         "base_score": np.add.reduceat(base[places], begin), "score": np.add.reduceat(score, begin)})

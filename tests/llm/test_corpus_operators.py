@@ -12,7 +12,7 @@ import pytest
 import sentencepiece
 import xxhash
 
-from sluice.llm import graph, language_model, mixing, pieces, repeats, simhash, vectors
+from sluice.llm import arrays, graph, language_model, mixing, pieces, repeats, simhash, vectors
 from tests.llm.rows import CLASHING, SCHEMA, odd_texts, prose, table
 
 
@@ -214,6 +214,17 @@ def test_scores_depend_on_more_than_the_word_before(spark):
     assert scores[held_out[0]] > scores[held_out[1]] + 0.5
 
 
+@pytest.mark.parametrize("size", [0, 1, 7, 8, 15, 16, 1000, 70_000])
+def test_stored_hashes_are_found_again(tmp_path, size):
+    random = np.random.default_rng(size)
+    hashes = np.unique(random.integers(0, 2 ** 64, 2 * size, np.uint64, endpoint=False)) if size else np.zeros(0, np.uint64)
+    arrays.save_hashes(str(tmp_path), "some", 3, hashes[::2])
+    found, at = arrays.find_hashes(str(tmp_path), "some", 3, hashes)
+    assert found.tolist() == [i % 2 == 0 for i in range(len(hashes))]
+    assert at[::2].tolist() == list(range(len(hashes[::2])))
+    assert not arrays.find_hashes(str(tmp_path), "some", 4, hashes)[0].any()
+
+
 REPORTS = [simhash.near_duplicate_groups, repeats.remove_repeats, mixing.mixing_report, pieces.encode_documents, language_model.score_documents]
 
 
