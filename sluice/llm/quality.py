@@ -27,8 +27,9 @@ SPREADS = 6.0
 SKETCH_ACCURACY = 2000
 
 # Measures under adaptive limits, with the least spread that a group is taken to have: a group of
-# near-identical documents must not reject a document for a hair's difference.
-MEASURES = {"symbols_per_word": 0.02, "duplicate_lines": 0.1, "repeated_share": 0.1, "word_length": 0.5}
+# near-identical documents must not reject a document for a hair's difference. Where repetition is
+# unusual, a document may repeat up to 42 % of its words and lines.
+MEASURES = {"symbols_per_word": 0.02, "duplicate_lines": 0.07, "repeated_share": 0.07, "word_length": 0.5}
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -36,7 +37,8 @@ def _repeated_words(words: Column) -> Column:
     """How many words lie in three-word windows that occur at least twice.
 
     Each window becomes one long: its hash above, its position in the low bits.
-    After sorting, equal windows are neighbours.
+    After sorting, equal windows are neighbours. Long texts leave few bits for
+    the hash, so neighbours with equal hashes are compared by their words.
     """
     n = F.size(words)
     bits = F.ceil(F.log2(n + F.lit(1))).cast("int")
@@ -48,10 +50,16 @@ def _repeated_words(words: Column) -> Column:
         return shift(window, bits).bitwiseOR(i.cast("long"))
 
     def repeated(tags: Column) -> Column:
-        same = lambda tag, other: F.coalesce(unshift(tag.bitwiseXOR(F.get(tags, other)), bits) == 0, F.lit(False))
-        found = F.filter(tags, lambda tag, i: same(tag, i - 1) | same(tag, i + 1))
-        low = shift(F.lit(1).cast("long"), bits) - 1
-        starts = F.transform(found, lambda tag: tag.bitwiseAND(low))
+        start = lambda tag: tag.bitwiseAND(shift(F.lit(1).cast("long"), bits) - 1).cast("int")
+
+        def same(tag: Column, other: Column) -> Column:
+            equal = unshift(tag.bitwiseXOR(other), bits) == 0
+            for k in range(3):
+                equal = equal & (F.get(words, start(tag) + k) == F.get(words, start(other) + k))
+            return F.coalesce(equal, F.lit(False))
+
+        found = F.filter(tags, lambda tag, i: same(tag, F.get(tags, i - 1)) | same(tag, F.get(tags, i + 1)))
+        starts = F.transform(found, start)
         return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda s: F.array(s, s + 1, s + 2)))))
 
     tags = F.sort_array(F.transform(F.sequence(F.lit(0), n - 3), tagged))
