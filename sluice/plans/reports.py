@@ -65,7 +65,7 @@ WITH counted AS (
 )
 SELECT user_id, full_name, dept, salary, dept_median
 FROM IDENTIFIER(:source) JOIN medians ON dept <=> of_dept
-WHERE salary > 3 * dept_median OR 3 * salary < dept_median
+WHERE salary > 3 * dept_median OR 3 * CAST(salary AS DECIMAL(19, 0)) < dept_median
 """
 
 

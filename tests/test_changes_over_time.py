@@ -84,3 +84,10 @@ def test_salary_outliers_lie_beyond_the_bounds(spark):
     spark.createDataFrame(people, EMPLOYEES).createOrReplaceTempView("outliers_test")
     found = reports.report_sql(spark, reports.SALARY_OUTLIERS_SQL, "outliers_test").select("dept", "salary", "dept_median")
     assert rows(found) == rows(spark.createDataFrame([("a", 90, 25.0), ("a", 91, 25.0), (None, 100, 2.0)], found.schema))
+
+
+def test_salary_outliers_among_the_largest_salaries(spark):
+    people = [(i, None, "a", salary, None, day(1)) for i, salary in enumerate([4 * 10 ** 18, 4 * 10 ** 18, 5, -2 ** 63])]
+    spark.createDataFrame(people, EMPLOYEES).createOrReplaceTempView("large_salaries_test")
+    found = reports.report_sql(spark, reports.SALARY_OUTLIERS_SQL, "large_salaries_test")
+    assert sorted(r.user_id for r in found.collect()) == [2, 3]
