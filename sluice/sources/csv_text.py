@@ -72,6 +72,11 @@ def clean_text(line) -> Column:
     return F.regexp_replace(no_cr, "^\ufeff", "")
 
 
+def has_text(line) -> Column:
+    """Something is left of the line once it is cleaned."""
+    return ~_col(line).isin("", "\r", "\ufeff", "\ufeff\r")
+
+
 def split_fields(text) -> Column:
     """ARRAY<STRING> of the unquoted fields of one CSV line."""
     raw = F.regexp_extract_all(_col(text), F.lit(FIELD_PATTERN), 1)
@@ -140,11 +145,6 @@ def value_ok(v, dtype: str) -> Column:
 
 # ------------------------------------------------------ object structure
 
-def object_lines(lines: DataFrame) -> DataFrame:
-    """Cleaned, non-empty lines: ``object_id, line_no, line`` (as stored) and ``text`` (cleaned)."""
-    return lines.select("object_id", "line_no", "line", clean_text("line").alias("text")).where(F.col("text") != "")
-
-
 def object_headers(lines: DataFrame, objects: DataFrame | None = None, measure: bool = True) -> DataFrame:
     """The header of each object: its first line that isn't empty once cleaned.
 
@@ -154,7 +154,7 @@ def object_headers(lines: DataFrame, objects: DataFrame | None = None, measure:
     if objects is not None:
         ids = objects.select("object_id").distinct()
         lines = lines.join(broadcast_if_small(ids) if measure else ids, "object_id", "left_semi")
-    return (lines.where(~F.col("line").isin("", "\r", "\ufeff", "\ufeff\r")).groupBy("object_id")
+    return (lines.where(has_text("line")).groupBy("object_id")
             .agg(F.min_by("line", "line_no").alias("header_text"), F.min("line_no").alias("header_line_no"))
             .withColumn("header_text", clean_text("header_text"))
             .withColumn("header", split_fields("header_text"))
@@ -183,10 +183,12 @@ def headers_and_rows(lines: DataFrame, objects: DataFrame | None = None, keep_li
     """
     if headers is None:
         headers = stored_headers(lines, objects) if measure else object_headers(lines, objects, measure=False)
-    cleaned = object_lines(spread(lines))
+    # Lines are cleaned once they have met a header, so those of other objects cost little.
+    filled = spread(lines).where(has_text("line")).select("object_id", "line_no", "line")
     found = headers.select("object_id", "header_line_no", *(["header", "names"] if with_header else []))
-    joined = (cleaned if keep_line else cleaned.drop("line")).join(broadcast_if_small(found) if measure else found, "object_id")
+    joined = filled.join(broadcast_if_small(found) if measure else found, "object_id")
     rows = (joined.where(F.col("line_no") > F.col("header_line_no"))
+            .select("object_id", "line_no", *(["line"] if keep_line else []), clean_text("line").alias("text"), *found.columns[1:])
             .withColumn("fields", split_fields("text"))
             .withColumn("n_fields", F.size("fields"))
             .drop("header_line_no"))

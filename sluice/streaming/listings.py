@@ -52,21 +52,24 @@ def ingest_listings(listings: DataFrame, read_lines: Callable[[], DataFrame], ta
     ``listings`` has the listing's ``day`` beside the object's columns. Below
     ``target`` lie ``rows`` (of valid objects), ``verdicts`` (one for each
     object, invalid ones with a reason) and ``objects`` (when and how often
-    each was listed); see ``listed_objects``.
+    each was listed, and whether the batch was the first to hold it); see
+    ``listed_objects``.
     """
     wanted = listings.where((F.col("bucket") == bucket) & L.under_prefix(prefix) & L.is_loadable()).select("object_id", "name", "day")
     seen = wanted.groupBy("object_id").transformWithState(
         SeenObjects(expire_ms), "object_id long, name string, first_listed date, times_listed long, is_new boolean",
         "Update", "ProcessingTime" if expire_ms else "None")
 
+    spark = listings.sparkSession
+
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        new = batch.where("is_new").select("object_id", "name")
+        # Stored first and read in the caller's session: in the stream's own one, every join and
+        # aggregation below would have as many tasks as the state has partitions, however few objects are new.
+        sinks.write_batch(batch, f"{target}/objects", batch_id)
+        new = sinks.read_batch(spark, f"{target}/objects", batch_id).where("is_new").select("object_id", "name")
         checked = CheckedObjects(new, lines_of(read_lines(), new), C.STUDENT_COLUMNS)
         sinks.write_batch(checked.valid_rows().withColumnRenamed("object_id", "source_object_id").drop("line_no"), f"{target}/rows", batch_id)
         sinks.write_batch(checked.verdicts, f"{target}/verdicts", batch_id)
-        sinks.write_batch(batch.drop("is_new"), f"{target}/objects", batch_id)
-        batch.unpersist()
 
     # State of this kind is only kept in RocksDB; a query takes its settings along when it starts.
     conf, name = listings.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
