intake_landing_store: look up each field once per line

Symptom: Taking in landing objects used about twice the CPU time it needs; nearly all of it went into the stage that types the lines and writes them.
Evidence: Every use of a field's text repeated the search for its column, so the generated method had 14569 bytes. The JVM does not compile methods over 8000 bytes, and thread samples showed most of the time in that interpreted method.
Fix: The text below each column name is looked up once, in a step before parsing. The type check uses the parsed values and walks all cells only where a header repeats a name.
Effect: at 1 GB of input CPU 1132 -> 523 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 96 -> 35 s, peak JVM execution memory of a task 378 -> 378 MB; at 6 GB of input CPU 6978 -> 1740 s, shuffle 3.85 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 4.06 -> 4.06 GB, longest task 148 -> 40 s, peak JVM execution memory of a task 680 -> 680 MB; with hot keys, at 1 GB of input CPU 1439 -> 553 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 124 -> 36 s, peak JVM execution memory of a task 378 -> 378 MB.

@@ -23,17 +23,27 @@ from .loads import (_LOADABLE_SQL, _PARSED_CTE, _STUDENT_LISTED, EMPLOYEE_PREFIX
 INTAKES = {"students": (STUDENT_PREFIX, C.STUDENT_COLUMNS), "employees": (EMPLOYEE_PREFIX, C.EMPLOYEE_COLUMNS)}
 
 
+def text_by_name(name: str) -> Column:
+    """The text below the first header field of that name; NULL without one."""
+    return F.get("fields", F.array_position("names", F.lit(name)).cast("int") - 1)
+
+
 def value_by_name(name: str, kind: str = "string") -> Column:
     """The typed value below the first header field of that name; NULL without one or if the text breaks its rule."""
-    at = F.array_position("names", F.lit(name)).cast("int")
-    return C.parse_value(F.when(at > 0, F.try_element_at("fields", at)), kind)
+    return C.parse_value(text_by_name(name), kind)
 
 
 def _breaks_a_type(columns) -> Column:
-    """Whether any value breaks the type of its column; columns without a type take any text."""
+    """Whether any value breaks the type of its column; columns without a type take any text.
+
+    Rows hold each column's ``<name>_text`` and typed value; only a header that repeats a name has cells besides these.
+    """
+    typed = [(name, kind) for name, kind in columns if kind != "string"]
     cells = F.arrays_zip(F.col("names").alias("name"), F.col("fields").alias("value"))
-    return F.exists(cells, lambda cell: F.coalesce(*[
-        F.when(cell["name"] == name, ~C.value_ok(cell["value"], kind)) for name, kind in columns if kind != "string"], F.lit(False)))
+    any_cell = F.exists(cells, lambda cell: F.coalesce(*[
+        F.when(cell["name"] == name, ~C.value_ok(cell["value"], kind)) for name, kind in typed], F.lit(False)))
+    lost = F.greatest(*[F.col(name).isNull() & F.col(f"{name}_text").isNotNull() for name, _ in typed])
+    return F.when(F.size(F.array_distinct("names")) < F.size("names"), any_cell).otherwise(lost)
 
 
 def take_in(objects: DataFrame, lines: DataFrame, database: str, run_id: str, start: dt.datetime, end: dt.datetime,
@@ -53,13 +63,17 @@ def take_in(objects: DataFrame, lines: DataFrame, database: str, run_id: str, st
     wanted = live.where("target != 'ignored'").select("object_id", "target")
     _, rows = C.headers_and_rows(lines, wanted, keep_line=True)
     rows = rows.join(broadcast_if_small(wanted), "object_id")
+    kinds = dict(column for _, columns in INTAKES.values() for column in columns)
+    # Texts are looked up once each, before any is parsed: with a lookup for every use of a text, the
+    # generated code is a method too long for the JVM to compile, and runs many times slower.
+    rows = rows.withColumns({f"{name}_text": text_by_name(name) for name in kinds})
+    rows = rows.withColumns({name: C.parse_value(f"{name}_text", kind) for name, kind in kinds.items()})
 
     wrong_type = F.coalesce(*[F.when(F.col("target") == name, _breaks_a_type(columns)) for name, (_, columns) in INTAKES.items()])
     reason = F.when(F.col("n_fields") != F.size("names"), "field_count").when(wrong_type, "bad_value")
     judged = route(rows.withColumn("reason", reason), [("quarantine", F.col("reason").isNotNull()),
                                                        ("students", F.col("target") == "students")], "employees")
-    typed = judged.select("branch", "object_id", "line_no", "line", "reason",
-                          *[value_by_name(name, kind).alias(name) for _, columns in INTAKES.values() for name, kind in columns])
+    typed = judged.select("branch", "object_id", "line_no", "line", "reason", *kinds)
     counts = Observation()
     rejected = F.count_if(F.col("branch") == "quarantine")
     observed = typed.observe(counts, F.count(F.lit(1)).alias("rows_read"), rejected.alias("rows_rejected"))

@@ -1,6 +1,7 @@
 """One pass over the landing store: several tables, records of each run, reruns, new columns, and lines at the edge of the rules."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,6 +40,45 @@ def test_intake_records_runs_and_replaces_reruns(spark):
     assert spark.table(f"{db}.intake_objects").count() == 10
 
 
+def test_every_cell_of_a_repeated_or_unnamed_column_is_judged(spark):
+    db = fresh_database(spark, "intake")
+    # made up for the test: repeated names, columns without a name, missing and repeated lines, an object without a header
+    objects, lines = store(spark, {
+        "students/a.csv": ["exam_score,,Exam_Score,", "1,x,2,y", "1,x,z,y", ",x,2,y", "z,x,,y", "1,x,2"],
+        "students/b.csv": ["salary,student_id,exercise_days,submitted_at", "x,S1,2,2025-07-01 10:00:00", "x,S2,2.5,", "1,S3,,2025-02-30 10:00:00", "7,,,"],
+        "employees/c": ["user_id,hired_on,exam_score", "1,2025-07-01,x", "1,2025-07-32,5", "9223372036854775808,,"], "employees/d": ["", ""]})
+    lines = lines.union(lines.where("line = '1,x,2,y'")).union(spark.createDataFrame([(1, 9, None)], LINES))
+    intake.take_in(objects, lines, db, "one", DAY, DAY)
+    assert sorted((r.exam_score is None, r.exam_score or 0, r.student_id or "") for r in spark.table(f"{db}.student_habits").collect()) == [
+        (False, 1, ""), (False, 1, ""), (True, 0, ""), (True, 0, ""), (True, 0, "S1")]
+    assert [(r.user_id, str(r.hired_on)) for r in spark.table(f"{db}.employees").collect()] == [(1, "2025-07-01")]
+    assert sorted((r.line, r.reason) for r in spark.table(f"{db}.quarantine").collect()) == [
+        ("1,2025-07-32,5", "bad_value"), ("1,S3,,2025-02-30 10:00:00", "bad_value"), ("1,x,2", "field_count"), ("1,x,z,y", "bad_value"),
+        ("9223372036854775808,,", "bad_value"), ("x,S2,2.5,", "bad_value"), ("z,x,,y", "bad_value")]
+
+
+def test_generated_code_of_an_intake_can_be_compiled(spark, monkeypatch, capsys):
+    """The JVM leaves methods of more than 8000 bytes to its interpreter."""
+    class Planned(Exception):
+        pass
+
+    def explain(rows, *_, **__):
+        rows.explain("codegen")
+        raise Planned
+
+    monkeypatch.setattr(intake, "write_branches", explain)
+    objects, lines = store(spark, FILES)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # an adaptive plan has no code before it runs
+    try:
+        with pytest.raises(Planned):
+            intake.take_in(objects, lines, fresh_database(spark, "intake"), "one", DAY, DAY)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
+
+
 def test_branches_are_written_in_one_pass(spark):
     """Both tables of a validation lie in one folder, which a single write has filled."""
     db = fresh_database(spark, "branches")
